@@ -41,7 +41,7 @@ def _col(c) -> Column:
 
 def strip_ascii_space(c) -> Column:
     """Removes leading and trailing ASCII whitespace (space, tab, newline, CR, FF, VT)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
+    return F.regexp_replace(_col(c), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
 
 
 def strip_all_space(c) -> Column:
