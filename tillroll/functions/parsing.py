@@ -31,7 +31,13 @@ DATE_FORMAT = "M/d/yyyy"
 
 # Characters a per-message loader strips from both ends of a value: Python's str.strip() set,
 # that is Unicode White_Space plus the ASCII file, group, record and unit separators.
-STRIP_CLASS = r"[\s\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+PY_WHITESPACE = "".join(chr(c) for c in [
+    0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x1C, 0x1D, 0x1E, 0x1F, 0x20, 0x85, 0xA0, 0x1680,
+    0x2000, 0x2001, 0x2002, 0x2003, 0x2004, 0x2005, 0x2006, 0x2007, 0x2008, 0x2009, 0x200A,
+    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+])
+# ASCII whitespace a numeric cast ignores around a number.
+ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
 STREAM_TEXT_MAX = 500
 
 
@@ -41,12 +47,12 @@ def _col(c) -> Column:
 
 def strip_ascii_space(c) -> Column:
     """Removes leading and trailing ASCII whitespace (space, tab, newline, CR, FF, VT)."""
-    return F.regexp_replace(_col(c), r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z", "")
+    return F.trim(_col(c), F.lit(ASCII_WHITESPACE))
 
 
 def strip_all_space(c) -> Column:
     """Removes leading and trailing whitespace the way Python's ``str.strip()`` does."""
-    return F.regexp_replace(_col(c), rf"^{STRIP_CLASS}+|{STRIP_CLASS}+\z", "")
+    return F.trim(_col(c), F.lit(PY_WHITESPACE))
 
 
 def _try_cast(c: Column, type_name: str) -> Column:

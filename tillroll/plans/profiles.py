@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll import schema
 from tillroll.functions import parsing
+from tillroll.operators.relational import spread
 
 
 class StrictTypingError(ValueError):
@@ -20,7 +21,7 @@ class StrictTypingError(ValueError):
 
 def type_tolerant(staging: DataFrame) -> DataFrame:
     """Tolerant typing: bad numbers and dates are NULL, text untouched."""
-    return staging.select(
+    return spread(staging).select(
         "load_file", "load_line",
         *[parsing.tolerant_value(c).alias(c) for c in schema.STAGING_COLUMNS],
     )
@@ -35,7 +36,7 @@ def strict_violations(staging: DataFrame) -> DataFrame:
         lambda x: x.isNotNull(),
     )
     return (
-        staging.select("load_file", "load_line", bad.alias("columns"))
+        spread(staging).select("load_file", "load_line", bad.alias("columns"))
         .where(F.size("columns") > 0)
     )
 
@@ -59,7 +60,7 @@ def type_strict(staging: DataFrame, validate: bool = True) -> DataFrame:
     """
     if validate:
         validate_strict(staging)
-    return staging.select(
+    return spread(staging).select(
         "load_file", "load_line",
         *[parsing.strict_value(c).alias(c) for c in schema.STAGING_COLUMNS],
     )
@@ -105,7 +106,7 @@ def admission_reason(product_id: Column, sale_date: Column, any_violation: Colum
 
 def clean_stream(staging: DataFrame) -> DataFrame:
     """The streaming profile's cleaning and admission applied to every staged row."""
-    cleaned = stream_clean(staging, lambda c: F.col(c), ["load_file", "load_line"])
+    cleaned = stream_clean(spread(staging), lambda c: F.col(c), ["load_file", "load_line"])
     reason = admission_reason(F.col("sale_product_id"), F.col("sale_date"), F.col("_tr_bad"))
     return (
         cleaned.withColumn("reason", reason)

@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema
+from tillroll.operators.relational import spread
 from tillroll.plans.profiles import admission_reason, stream_clean
 
 ARRIVAL_COLUMNS = ["received_at", "topic_partition", "msg_offset"]
 
-_JSON_SPACE = r"^[ \t\n\r]+|[ \t\n\r]+\z"
-_NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
+_JSON_SPACE = " \t\n\r"  # whitespace JSON allows around a value
 
 
 def arrival_order() -> list[Column]:
@@ -33,39 +33,41 @@ _FIELDS_SCHEMA = ", ".join(f"{c} string" for c in schema.STAGING_COLUMNS)
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Adds kind, field_count, record_id and the body's 50 fields as text (``f_<name>``)."""
+    """Adds kind, field_count, record_id and the body's 50 fields as text (``f_<name>``).
+
+    The body is validated once as JSON; its kind comes from its first and last characters, and
+    emptiness from cheap checks on the text, so no value is re-serialised.
+    """
     body = F.col("msg_value")
-    text = F.regexp_replace(body, _JSON_SPACE, "")
-    parsed = F.call_function("try_parse_json", body)
-    canonical = F.to_json(parsed)
-    head = F.substring(canonical, 1, 1)
+    text = F.trim(body, F.lit(_JSON_SPACE))
+    head = F.substring(text, 1, 1)
     tail = F.substring(text, -1, 1)
     # The variant parser accepts trailing text after a value; a JSON document does not.
     closed = (
         F.when(head == "{", tail == "}").when(head == "[", tail == "]")
         .when(head == '"', tail == '"').otherwise(tail.rlike(r"[0-9a-zA-Z]"))
     )
-    valid = parsed.isNotNull() & closed
-    value_type = F.call_function("schema_of_variant", parsed)
-    zero = value_type.rlike(_NUMBER_TYPES) & (
-        F.call_function("try_variant_get", parsed, F.lit("$"), F.lit("double")) == 0
+    valid = F.call_function("try_parse_json", body).isNotNull() & closed
+    empty = (
+        ((head == "{") & (F.size(F.json_object_keys(body)) == 0))
+        | ((head == "[") & (F.json_array_length(body) == 0))
+        | text.isin("null", "false", '""')
+        | (head.rlike(r"[-0-9]") & (text.try_cast("double") == 0))
     )
-    empty = canonical.isin("{}", "[]", "null", "false", '""') | zero
     kind = (
         F.when(~F.coalesce(valid, F.lit(False)), F.lit("malformed"))
         .when(empty, F.lit("empty"))
         .when(head == "{", F.lit("object"))
         .otherwise(F.lit("other"))
     )
-    decoded = messages.select("*", canonical.alias("_tr_json"), kind.alias("kind"))
+    decoded = spread(messages).select("*", kind.alias("kind"))
     is_object = F.col("kind") == "object"
     # Fields bind by name: a missing one is NULL, unknown ones are ignored, numbers read as text.
-    fields = F.from_json(F.when(is_object, F.col("_tr_json")), _FIELDS_SCHEMA)
+    fields = F.from_json(F.when(is_object, body), _FIELDS_SCHEMA)
     return decoded.select(
         *messages.columns,
         "kind",
-        F.when(is_object, F.size(F.json_object_keys("_tr_json"))).cast("int")
-        .alias("field_count"),
+        F.when(is_object, F.size(F.json_object_keys(body))).cast("int").alias("field_count"),
         fields.alias("_tr_fields"),
     ).select(
         *messages.columns, "kind", "field_count",
