@@ -15,8 +15,13 @@ from pyspark.sql import functions as F
 from tillroll.operators.relational import mean_of, money, top_k
 
 
-def _per_key(facts: DataFrame, key: str) -> DataFrame:
-    """Per-key totals: revenue (exact), quantity, non-NULL amounts and fact rows."""
+def _per_key(facts, key: str) -> DataFrame:
+    """Per-key totals: revenue (exact), quantity, non-NULL amounts and fact rows.
+
+    ``facts`` is the fact table, or precomputed ``Totals``.
+    """
+    if isinstance(facts, Totals):
+        return facts.per_key(key)
     return (
         facts.where(F.col(key).isNotNull())
         .groupBy(key)
@@ -162,7 +167,7 @@ def top10_buyers_report(facts: DataFrame, customers: DataFrame) -> DataFrame:
 
 def buyers_by_country_report(facts: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct customers with at least one sale, per country as stored."""
-    buyers = facts.where(F.col("customer_id").isNotNull()).select("customer_id").distinct()
+    buyers = _per_key(facts, "customer_id").select("customer_id")
     return (
         buyers.join(customers.select("customer_id", "customer_country"), "customer_id")
         .groupBy(F.col("customer_country").alias("country"))
@@ -382,27 +387,58 @@ def all_reports(wh: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
+FACT_KEYS = ["product_id", "customer_id", "store_id", "date_id"]
+
+
+def fact_totals(facts: DataFrame) -> DataFrame:
+    """Per-key totals of the facts for every report key, from one scan of the fact table.
+
+    One grouping set per key: each fact row is counted under its product, customer, store and
+    date, partially aggregated on the map side, and only the per-key totals are shuffled. The
+    result has one row per (key column, key value) and is as small as the dimensions.
+    """
+    return facts.groupingSets([[F.col(k)] for k in FACT_KEYS], *FACT_KEYS).agg(
+        F.grouping_id().alias("_tr_set"),
+        F.sum("sale_total_price").alias("revenue"),
+        F.sum("sale_quantity").alias("quantity"),
+        F.count("sale_total_price").alias("amounts"),
+        F.count(F.lit(1)).alias("facts"),
+    )
+
+
+class Totals:
+    """Fact totals by key, standing in for the fact table in the report functions."""
+
+    def __init__(self, totals: DataFrame):
+        self.totals = totals
+
+    def per_key(self, key: str) -> DataFrame:
+        bit = len(FACT_KEYS) - 1 - FACT_KEYS.index(key)
+        # grouping_id() has a 0 bit for each grouped column: this key alone is grouped.
+        mask = ((1 << len(FACT_KEYS)) - 1) ^ (1 << bit)
+        return (self.totals.where((F.col("_tr_set") == mask) & F.col(key).isNotNull())
+                .select(key, "revenue", "quantity", "amounts", "facts"))
+
+
 def refresh_reports(wh: dict[str, DataFrame], root: str) -> DataFrame:
     """Replaces all eleven report tables under ``root`` from one warehouse snapshot.
 
-    The snapshot's tables are read once and cached for the eleven reports; each report is written
-    sorted by its declared key. Readers switch to the new tables only when all eleven are written.
-    Returns (report_name, row_count).
+    The fact table is scanned once into per-key totals (cached; small), and every report is built
+    from those; each report is written sorted by its declared key. Readers switch to the new
+    tables only when all eleven are written. Returns (report_name, row_count).
     """
     from tillroll.sources.store import FULL, TableStore
 
-    cached = {name: df.persist() for name, df in wh.items()}
+    totals = fact_totals(wh["fact_sales"]).persist()
     try:
-        reports = all_reports(cached)
-        store = TableStore(cached["fact_sales"].sparkSession, root,
-                           {name: df.schema for name, df in reports.items()})
+        reports = all_reports({**wh, "fact_sales": Totals(totals)})
+        spark = wh["fact_sales"].sparkSession
+        store = TableStore(spark, root, {name: df.schema for name, df in reports.items()})
         load = store.begin(FULL)
         counts = {name: store.write(load, name, df, REPORT_SORT_KEYS[name])
                   for name, df in reports.items()}
         store.commit(load, counts)
     finally:
-        for df in cached.values():
-            df.unpersist()
-    spark = store.spark
+        totals.unpersist()
     return spark.createDataFrame([(n, int(counts[n])) for n in REPORT_SORT_KEYS],
                                  "report_name string, row_count bigint")
