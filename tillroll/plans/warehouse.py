@@ -135,6 +135,10 @@ def warehouse_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root, schema.WAREHOUSE_SCHEMAS)
 
 
+# Tables whose keys the loads generate, and the key column.
+GENERATED_KEYS = {"dim_supplier": "supplier_id", "dim_store": "store_id", "dim_date": "date_id",
+                  "fact_sales": "sale_id"}
+
 SORT_KEYS = {
     "dim_supplier": ["supplier_id"], "dim_customer": ["customer_id"],
     "dim_seller": ["seller_id"], "dim_product": ["product_id"], "dim_store": ["store_id"],
@@ -158,7 +162,8 @@ def _load_all(store: TableStore, typed: DataFrame, merge_blank_city: bool) -> di
     stores = put("dim_store", build_dim_store(typed, merge_blank_city))
     dates = put("dim_date", build_dim_date(typed))
     put("fact_sales", build_fact_sales(typed, stores, dates, merge_blank_city))
-    store.commit(load, counts)
+    # Generated keys of a full load are 1..N.
+    store.commit(load, counts, {t: counts[t] for t in GENERATED_KEYS})
     return counts
 
 
@@ -209,6 +214,10 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
     store = warehouse_store(spark, root)
     visible = store.visible_loads()
     old = {name: store.table(name, visible) for name in schema.WAREHOUSE_TABLES}
+    marks = store.high_water()
+    # The largest key per generated-key table: recorded at commit, else found by one scan.
+    starts = {t: marks[t] if t in marks else max_key(old[t], key)
+              for t, key in GENERATED_KEYS.items()}
     typed = profiles.type_tolerant(staging).persist()
     load = store.begin(APPEND)
     added: dict[str, int] = {}
@@ -222,7 +231,7 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
                 build_dim_store(typed)
             fresh = insert_if_absent(old[table], candidates.drop(key), [name_col, city_col])
             order = [F.col(name_col).asc(), F.col(city_col).asc_nulls_first()]
-            return dense_keys(fresh, order, key, start=max_key(old[table], key))
+            return dense_keys(fresh, order, key, start=starts[table])
 
         suppliers = put("dim_supplier", new_named(
             "supplier_name", "supplier_city", schema.SUPPLIER_ATTRS, "supplier_id",
@@ -245,10 +254,9 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
             old["dim_date"], build_dim_date(typed).drop("date_id"), ["full_date"])
         dates = put("dim_date", date_parts(
             dense_keys(new_dates.select("full_date"), ["full_date"], "date_id",
-                       start=max_key(old["dim_date"], "date_id"))))
-        put("fact_sales", build_fact_sales(typed, stores, dates,
-                                           start=max_key(old["fact_sales"], "sale_id")))
-        store.commit(load, added)
+                       start=starts["dim_date"])))
+        put("fact_sales", build_fact_sales(typed, stores, dates, start=starts["fact_sales"]))
+        store.commit(load, added, {t: starts[t] + added[t] for t in GENERATED_KEYS})
     finally:
         typed.unpersist()
     totals = {name: store.table(name).count() for name in schema.WAREHOUSE_TABLES}

@@ -51,6 +51,9 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     try:
         visible = store.visible_loads()
         existing = {name: store.table(name, visible) for name in schema.WAREHOUSE_TABLES}
+        # Generated keys are gapless, so each table's next start is its start plus rows added.
+        marks = store.high_water()
+        starts = {t: marks.get(t, 0) for t in members.GENERATED_KEYS}
         load = store.begin(STREAM_KIND, batch_id)
         counts: dict[str, int] = {}
 
@@ -58,9 +61,9 @@ def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
             counts[name] = store.write(load, name, rows)
             return store.table(name, [load.load_id])
 
-        members.new_rows(admitted.where("accepted"), existing, materialize)
+        members.new_rows(admitted.where("accepted"), existing, materialize, starts)
         counts["stream_status"] = store.write(load, "stream_status", status_lines(admitted))
-        store.commit(load, counts)
+        store.commit(load, counts, {t: starts[t] + counts[t] for t in starts})
     finally:
         admitted.unpersist()
 

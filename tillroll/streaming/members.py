@@ -28,12 +28,16 @@ from tillroll.streaming.decode import ARRIVAL_COLUMNS, arrival_order
 Materialize = Callable[[str, DataFrame], DataFrame]
 
 
+def _start(existing: DataFrame, key: str, start: int | None) -> int:
+    return max_key(existing, key) if start is None else start
+
+
 def _named(accepted: DataFrame, existing: DataFrame, name: str, city: str, attrs: list[str],
-           key: str) -> DataFrame:
+           key: str, start: int | None = None) -> DataFrame:
     rows = accepted.where(F.col(name).isNotNull()).select(*ARRIVAL_COLUMNS, *attrs)
     firsts = first_per_key(rows, [name, city], arrival_order())
     fresh = insert_if_absent(existing, firsts, [name, city])
-    numbered = dense_keys(fresh, arrival_order(), key, start=max_key(existing, key))
+    numbered = dense_keys(fresh, arrival_order(), key, start=_start(existing, key, start))
     return numbered.select(key, *attrs)
 
 
@@ -56,15 +60,16 @@ def _lookup_null_safe(df: DataFrame, dim: DataFrame, natural: list[str], key: st
     return df.join(renamed, cond, "left").drop(*[f"_tr_{c}" for c in natural])
 
 
-def new_suppliers(accepted: DataFrame, existing: DataFrame) -> DataFrame:
-    """Suppliers first named by this batch, keyed above the existing ones."""
+def new_suppliers(accepted: DataFrame, existing: DataFrame, start: int | None = None) -> DataFrame:
+    """Suppliers first named by this batch, keyed above ``start`` (default: the existing maximum)."""
     return _named(accepted, existing, "supplier_name", "supplier_city",
-                  schema.SUPPLIER_ATTRS, "supplier_id")
+                  schema.SUPPLIER_ATTRS, "supplier_id", start)
 
 
-def new_stores(accepted: DataFrame, existing: DataFrame) -> DataFrame:
-    """Stores first named by this batch, keyed above the existing ones."""
-    return _named(accepted, existing, "store_name", "store_city", schema.STORE_ATTRS, "store_id")
+def new_stores(accepted: DataFrame, existing: DataFrame, start: int | None = None) -> DataFrame:
+    """Stores first named by this batch, keyed above ``start`` (default: the existing maximum)."""
+    return _named(accepted, existing, "store_name", "store_city", schema.STORE_ATTRS, "store_id",
+                  start)
 
 
 def new_customers(accepted: DataFrame, existing: DataFrame) -> DataFrame:
@@ -90,26 +95,28 @@ def new_products(accepted: DataFrame, existing: DataFrame, suppliers: DataFrame)
     return linked.select("product_id", *schema.PRODUCT_ATTRS, "supplier_id")
 
 
-def new_dates(accepted: DataFrame, existing: DataFrame) -> DataFrame:
+def new_dates(accepted: DataFrame, existing: DataFrame, start: int | None = None) -> DataFrame:
     """Sale dates first seen in this batch, keyed in order of their first message."""
     rows = accepted.select(*ARRIVAL_COLUMNS, F.col("sale_date").alias("full_date"))
     firsts = first_per_key(rows, ["full_date"], arrival_order())
     fresh = insert_if_absent(existing, firsts, ["full_date"])
-    numbered = dense_keys(fresh, arrival_order(), "date_id", start=max_key(existing, "date_id"))
+    numbered = dense_keys(fresh, arrival_order(), "date_id",
+                          start=_start(existing, "date_id", start))
     return date_parts(numbered).select("date_id", "full_date", *schema.DATE_PARTS)
 
 
 def new_facts(accepted: DataFrame, existing: DataFrame, stores: DataFrame,
-              dates: DataFrame) -> DataFrame:
+              dates: DataFrame, start: int | None = None) -> DataFrame:
     """One fact per accepted message, numbered in arrival order above the existing facts.
 
-    ``stores`` and ``dates`` must include this batch's new members.
+    ``stores`` and ``dates`` must include this batch's new members. ``start`` (the largest
+    existing sale id) spares a scan of the fact table when the caller already knows it.
     """
     facts = dense_keys(
         accepted.select(*ARRIVAL_COLUMNS, "sale_customer_id", "sale_seller_id", "sale_product_id",
                         "store_name", "store_city", "sale_date", "sale_quantity",
                         "sale_total_price"),
-        arrival_order(), "sale_id", start=max_key(existing, "sale_id"))
+        arrival_order(), "sale_id", start=_start(existing, "sale_id", start))
     with_store = _lookup_null_safe(facts, stores, ["store_name", "store_city"], "store_id")
     with_date = with_store.join(
         dates.groupBy(F.col("full_date").alias("sale_date")).agg(F.min("date_id").alias("date_id")),
@@ -126,27 +133,37 @@ def _with(existing: DataFrame, new: DataFrame) -> DataFrame:
     return existing.select(new.columns).unionByName(new)
 
 
+GENERATED_KEYS = {"dim_supplier": "supplier_id", "dim_store": "store_id", "dim_date": "date_id",
+                  "fact_sales": "sale_id"}
+
+
 def new_rows(accepted: DataFrame, existing: dict[str, DataFrame],
-             materialize: Materialize = lambda name, df: df) -> dict[str, DataFrame]:
+             materialize: Materialize = lambda name, df: df,
+             starts: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """New rows of every warehouse table for one batch of accepted, stream-cleaned messages.
 
     ``materialize(table, rows)`` is called on each table's new rows in dependency order
     (suppliers before products, stores and dates before facts) and returns what later steps read,
-    for instance the rows as written; by default the rows themselves.
+    for instance the rows as written; by default the rows themselves. ``starts`` gives the largest
+    existing generated key per table (see ``GENERATED_KEYS``); missing ones are computed.
     """
+    starts = starts or {}
     out: dict[str, DataFrame] = {}
     out["dim_supplier"] = materialize(
-        "dim_supplier", new_suppliers(accepted, existing["dim_supplier"]))
+        "dim_supplier", new_suppliers(accepted, existing["dim_supplier"],
+                                      starts.get("dim_supplier")))
     out["dim_product"] = materialize("dim_product", new_products(
         accepted, existing["dim_product"], _with(existing["dim_supplier"], out["dim_supplier"])))
     out["dim_customer"] = materialize(
         "dim_customer", new_customers(accepted, existing["dim_customer"]))
     out["dim_seller"] = materialize("dim_seller", new_sellers(accepted, existing["dim_seller"]))
-    out["dim_store"] = materialize("dim_store", new_stores(accepted, existing["dim_store"]))
-    out["dim_date"] = materialize("dim_date", new_dates(accepted, existing["dim_date"]))
+    out["dim_store"] = materialize("dim_store", new_stores(accepted, existing["dim_store"],
+                                                           starts.get("dim_store")))
+    out["dim_date"] = materialize("dim_date", new_dates(accepted, existing["dim_date"],
+                                                        starts.get("dim_date")))
     out["fact_sales"] = materialize("fact_sales", new_facts(
         accepted, existing["fact_sales"], _with(existing["dim_store"], out["dim_store"]),
-        _with(existing["dim_date"], out["dim_date"])))
+        _with(existing["dim_date"], out["dim_date"]), starts.get("fact_sales")))
     return out
 
 
