@@ -35,16 +35,28 @@ def _city_key(city: str, merge_blank_city: bool):
     return F.coalesce(F.col(city), F.lit("")) if merge_blank_city else F.col(city)
 
 
-def _named_members(typed: DataFrame, name: str, city: str, attrs: list[str], key: str,
-                   merge_blank_city: bool, start=0) -> DataFrame:
+def _named_candidates(typed: DataFrame, name: str, city: str, attrs: list[str],
+                      merge_blank_city: bool) -> DataFrame:
+    """One row per non-blank (name, city), whole from its first row in arrival order; no key."""
     rows = require_key(typed, name).select("load_file", "load_line", *attrs)
-    members = first_per_key(
+    return first_per_key(
         rows, [F.col(name), _city_key(city, merge_blank_city)], batch_arrival_order()
     ).select(*attrs)
+
+
+def _number_named(members: DataFrame, name: str, city: str, attrs: list[str], key: str,
+                  merge_blank_city: bool, start=0) -> DataFrame:
+    """Keys start+1.. in (name, city) order, binary string order, NULL city first."""
     order = [F.col(name).asc(), _city_key(city, merge_blank_city).asc_nulls_first()]
     return dense_keys(members, order, key, start=start).select(key, *attrs)
 
 
+def _named_members(typed: DataFrame, name: str, city: str, attrs: list[str], key: str,
+                   merge_blank_city: bool, start=0) -> DataFrame:
+    members = _named_candidates(typed, name, city, attrs, merge_blank_city)
+    return _number_named(members, name, city, attrs, key, merge_blank_city, start)
+
+
 def build_dim_supplier(typed: DataFrame, merge_blank_city: bool = False) -> DataFrame:
     """One member per non-blank supplier name and city, keyed 1..N by (name, city)."""
     return _named_members(typed, "supplier_name", "supplier_city", schema.SUPPLIER_ATTRS,
@@ -96,14 +108,23 @@ def date_parts(df: DataFrame, column: str = "full_date") -> DataFrame:
             .withColumn("year", F.year(d)).withColumn("quarter", F.quarter(d)))
 
 
-def build_dim_date(typed: DataFrame, start=0) -> DataFrame:
-    """One member per observed sale date, keyed 1..N in date order; no gaps filled."""
-    dates = (typed.where(F.col("sale_date").isNotNull())
-             .select(F.col("sale_date").alias("full_date")).distinct())
+def observed_dates(typed: DataFrame) -> DataFrame:
+    """Distinct parsed sale dates of the feed."""
+    return (typed.where(F.col("sale_date").isNotNull())
+            .select(F.col("sale_date").alias("full_date")).distinct())
+
+
+def number_dates(dates: DataFrame, start=0) -> DataFrame:
+    """Date members keyed start+1.. in date order, with their calendar parts."""
     numbered = dense_keys(dates, ["full_date"], "date_id", start=start)
     return date_parts(numbered).select("date_id", "full_date", *schema.DATE_PARTS)
 
 
+def build_dim_date(typed: DataFrame, start=0) -> DataFrame:
+    """One member per observed sale date, keyed 1..N in date order; no gaps filled."""
+    return number_dates(observed_dates(typed), start)
+
+
 def fact_rows(typed: DataFrame) -> DataFrame:
     """Feed rows that become facts (those with a customer id), with lookup and order columns."""
     return typed.where(F.col("sale_customer_id").isNotNull()).select(
@@ -118,7 +139,13 @@ def fact_rows(typed: DataFrame) -> DataFrame:
 
 def build_fact_sales(typed: DataFrame, stores: DataFrame, dates: DataFrame,
                      merge_blank_city: bool = False, start=0) -> DataFrame:
-    """One fact per feed row with a customer id, numbered in arrival order after ``start``."""
+    """One fact per feed row with a customer id, numbered in arrival order after ``start``.
+
+    Exact copies of a record share its file and line; a per-row tie column lets the range
+    partitioning split even a very large group of copies across tasks. The tie is taken from the
+    row's position in ``typed``, which should come straight from a scan or a cache so that a
+    recomputation sees the same positions.
+    """
     rows = fact_rows(typed).withColumn("_tr_tie", F.monotonically_increasing_id())
     numbered = dense_keys(rows, batch_arrival_order() + [F.col("_tr_tie").asc()], "sale_id",
                           start=start)
@@ -226,16 +253,14 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
             added[name] = store.write(load, name, df, SORT_KEYS[name])
             return old[name].unionByName(store.table(name, [load.load_id]))
 
-        def new_named(name_col, city_col, attrs, key, table):
-            candidates = build_dim_supplier(typed) if table == "dim_supplier" else \
-                build_dim_store(typed)
-            fresh = insert_if_absent(old[table], candidates.drop(key), [name_col, city_col])
-            order = [F.col(name_col).asc(), F.col(city_col).asc_nulls_first()]
-            return dense_keys(fresh, order, key, start=starts[table])
+        def new_named(table, name, city, attrs, key):
+            candidates = _named_candidates(typed, name, city, attrs, merge_blank_city=False)
+            fresh = insert_if_absent(old[table], candidates, [name, city])
+            return _number_named(fresh, name, city, attrs, key, False, start=starts[table])
 
         suppliers = put("dim_supplier", new_named(
-            "supplier_name", "supplier_city", schema.SUPPLIER_ATTRS, "supplier_id",
-            "dim_supplier"))
+            "dim_supplier", "supplier_name", "supplier_city", schema.SUPPLIER_ATTRS,
+            "supplier_id"))
         put("dim_customer", insert_if_absent(old["dim_customer"], build_dim_customer(typed),
                                              ["customer_id"]))
         put("dim_seller", insert_if_absent(old["dim_seller"], build_dim_seller(typed),
@@ -249,12 +274,9 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
         put("dim_product", lookup_key(product_candidates, suppliers,
                                       ["supplier_name", "supplier_city"], "supplier_id"))
         stores = put("dim_store", new_named(
-            "store_name", "store_city", schema.STORE_ATTRS, "store_id", "dim_store"))
-        new_dates = insert_if_absent(
-            old["dim_date"], build_dim_date(typed).drop("date_id"), ["full_date"])
-        dates = put("dim_date", date_parts(
-            dense_keys(new_dates.select("full_date"), ["full_date"], "date_id",
-                       start=starts["dim_date"])))
+            "dim_store", "store_name", "store_city", schema.STORE_ATTRS, "store_id"))
+        new_dates = insert_if_absent(old["dim_date"], observed_dates(typed), ["full_date"])
+        dates = put("dim_date", number_dates(new_dates, start=starts["dim_date"]))
         put("fact_sales", build_fact_sales(typed, stores, dates, start=starts["fact_sales"]))
         store.commit(load, added, {t: starts[t] + added[t] for t in GENERATED_KEYS})
     finally:
