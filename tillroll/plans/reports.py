@@ -435,8 +435,9 @@ def refresh_reports(wh: dict[str, DataFrame], root: str) -> DataFrame:
         spark = wh["fact_sales"].sparkSession
         store = TableStore(spark, root, {name: df.schema for name, df in reports.items()})
         load = store.begin(FULL)
-        counts = {name: store.write(load, name, df, REPORT_SORT_KEYS[name])
-                  for name, df in reports.items()}
+        for name, df in reports.items():
+            store.write(load, name, df, REPORT_SORT_KEYS[name])
+        counts = store.written_rows(load, list(reports))
         store.commit(load, counts)
     finally:
         totals.unpersist()

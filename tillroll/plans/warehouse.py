@@ -176,10 +176,9 @@ SORT_KEYS = {
 def _load_all(store: TableStore, typed: DataFrame, merge_blank_city: bool) -> dict[str, int]:
     """Builds and writes the seven tables of one full load; returns rows written per table."""
     load = store.begin(FULL)
-    counts: dict[str, int] = {}
 
     def put(name, df):
-        counts[name] = store.write(load, name, df, SORT_KEYS[name])
+        store.write(load, name, df, SORT_KEYS[name])
         return store.table(name, [load.load_id])
 
     suppliers = put("dim_supplier", build_dim_supplier(typed, merge_blank_city))
@@ -189,6 +188,7 @@ def _load_all(store: TableStore, typed: DataFrame, merge_blank_city: bool) -> di
     stores = put("dim_store", build_dim_store(typed, merge_blank_city))
     dates = put("dim_date", build_dim_date(typed))
     put("fact_sales", build_fact_sales(typed, stores, dates, merge_blank_city))
+    counts = store.written_rows(load, schema.WAREHOUSE_TABLES)
     # Generated keys of a full load are 1..N.
     store.commit(load, counts, {t: counts[t] for t in GENERATED_KEYS})
     return counts
@@ -239,18 +239,17 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
     """
     spark = staging.sparkSession
     store = warehouse_store(spark, root)
-    visible = store.visible_loads()
-    old = {name: store.table(name, visible) for name in schema.WAREHOUSE_TABLES}
-    marks = store.high_water()
+    state = store.state()
+    old = {name: store.table(name, state.visible) for name in schema.WAREHOUSE_TABLES}
+    marks = state.high_water
     # The largest key per generated-key table: recorded at commit, else found by one scan.
     starts = {t: marks[t] if t in marks else max_key(old[t], key)
               for t, key in GENERATED_KEYS.items()}
     typed = profiles.type_tolerant(staging).persist()
-    load = store.begin(APPEND)
-    added: dict[str, int] = {}
+    load = store.begin(APPEND, state=state)
     try:
         def put(name, df):
-            added[name] = store.write(load, name, df, SORT_KEYS[name])
+            store.write(load, name, df, SORT_KEYS[name])
             return old[name].unionByName(store.table(name, [load.load_id]))
 
         def new_named(table, name, city, attrs, key):
@@ -278,9 +277,16 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
         new_dates = insert_if_absent(old["dim_date"], observed_dates(typed), ["full_date"])
         dates = put("dim_date", number_dates(new_dates, start=starts["dim_date"]))
         put("fact_sales", build_fact_sales(typed, stores, dates, start=starts["fact_sales"]))
+        added = store.written_rows(load, schema.WAREHOUSE_TABLES)
         store.commit(load, added, {t: starts[t] + added[t] for t in GENERATED_KEYS})
     finally:
         typed.unpersist()
-    totals = {name: store.table(name).count() for name in schema.WAREHOUSE_TABLES}
-    rows = [(name, int(added[name]), int(totals[name])) for name in schema.WAREHOUSE_TABLES]
+    before = {name: 0 for name in schema.WAREHOUSE_TABLES}
+    for r in store.log().where(F.col("load_id").isin(state.visible)).select("tables").collect():
+        for name, n in (r["tables"] or {}).items():
+            before[name] = before.get(name, 0) + int(n)
+    if not state.visible or any(n == 0 for n in before.values()):
+        before = {name: old[name].count() for name in schema.WAREHOUSE_TABLES}
+    rows = [(name, int(added[name]), int(before[name] + added[name]))
+            for name in schema.WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, added_rows bigint, total_rows bigint")

@@ -45,24 +45,23 @@ def stream_store(spark: SparkSession, root: str) -> TableStore:
 
 def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
     """Loads one micro-batch of raw messages; a batch committed before is skipped."""
-    if batch_id in store.committed_batches():
+    state = store.state()
+    if batch_id in state.batches:
         return
     admitted = admit_messages(decode_messages(batch)).persist()
     try:
-        visible = store.visible_loads()
-        existing = {name: store.table(name, visible) for name in schema.WAREHOUSE_TABLES}
+        existing = {name: store.table(name, state.visible) for name in schema.WAREHOUSE_TABLES}
         # Generated keys are gapless, so each table's next start is its start plus rows added.
-        marks = store.high_water()
-        starts = {t: marks.get(t, 0) for t in members.GENERATED_KEYS}
-        load = store.begin(STREAM_KIND, batch_id)
-        counts: dict[str, int] = {}
+        starts = {t: state.high_water.get(t, 0) for t in members.GENERATED_KEYS}
+        load = store.begin(STREAM_KIND, batch_id, state=state)
 
         def materialize(name: str, rows: DataFrame) -> DataFrame:
-            counts[name] = store.write(load, name, rows)
+            store.write(load, name, rows)
             return store.table(name, [load.load_id])
 
         members.new_rows(admitted.where("accepted"), existing, materialize, starts)
-        counts["stream_status"] = store.write(load, "stream_status", status_lines(admitted))
+        store.write(load, "stream_status", status_lines(admitted))
+        counts = store.written_rows(load, STREAM_TABLES)
         store.commit(load, counts, {t: starts[t] + counts[t] for t in starts})
     finally:
         admitted.unpersist()
