@@ -6,7 +6,6 @@ import json
 
 from tests.conftest import rows_of
 from tests.feeds import BASE, messages
-from tillroll import schema
 from tillroll.sources.messages import message_stream
 from tillroll.streaming import decode, loader, members
 
