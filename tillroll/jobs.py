@@ -15,7 +15,7 @@ from tillroll.plans import profiles, reports, warehouse
 from tillroll.session import fresh_folder
 from tillroll.sources import messages as message_sources
 from tillroll.sources.tables import read_messages, read_staging, read_table, read_warehouse
-from tillroll.streaming import decode, members
+from tillroll.streaming import decode, members, monitor
 from tillroll.streaming import loader as stream_loader
 
 
@@ -323,6 +323,20 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     return members.new_facts(accepted, empty["fact_sales"], stores, dates)
 
 
+def late_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per broker day, accepted messages dated more than 30 days back or in the future.
+
+    The admitted log is cached first: the aggregate reads the admission verdict several times,
+    and inlining it into each aggregate input would repeat the whole cleaning per use.
+    """
+    return monitor.late_sales_by_day(_admitted(spark, folder).persist())
+
+
+def feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Message bodies received more than once, with first and last delivery."""
+    return monitor.feed_redeliveries(read_messages(spark, folder))
+
+
 def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Streams the message log from the earliest offset into a new, empty warehouse.
 
