@@ -41,12 +41,13 @@ def dense_keys(
     be unique up to identical rows. ``start`` may be a literal or a scalar column, such as the
     current maximum key of a table being appended to.
 
-    The rows are counted first: a frame of at most ``single_task_rows`` rows (a checked bound) is
-    numbered by one window task; a larger one by the distributed method below.
+    The size is checked first: a frame of at most ``single_task_rows`` rows (a checked bound) is
+    numbered by one window task; a larger one by the distributed method below. The check stops
+    reading once the bound is passed, so on a large frame it costs a bounded number of rows.
     """
     sort = _order_columns(order)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if single_task_rows and df.count() <= single_task_rows:
+    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
         w = Window.orderBy(*sort)
         return df.withColumn(key, (start_col + F.row_number().over(w)).cast("bigint"))
     spark = df.sparkSession

@@ -58,19 +58,25 @@ def write_message_files(messages: DataFrame, path: str) -> None:
 
 def message_stream(spark: SparkSession, *, kafka_servers: str | None = None,
                    topic: str | None = None, folder: str | None = None,
-                   file_glob: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+                   file_glob: str | None = None, files_per_batch: int | None = None,
+                   offsets_per_batch: int | None = None) -> DataFrame:
     """Streaming DataFrame of messages from the earliest offset: partition, offset, time, body.
 
-    Reads a Kafka topic, or Parquet message files of ``feed_messages``'s schema in a folder
-    (optionally only files matching ``file_glob``).
+    Reads a Kafka topic (``offsets_per_batch`` caps a micro-batch), or Parquet message files of
+    ``feed_messages``'s schema in a folder (optionally only files matching ``file_glob``;
+    ``files_per_batch`` caps a micro-batch).
     """
     if kafka_servers:
-        return (
+        reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", kafka_servers)
             .option("subscribe", topic)
             .option("startingOffsets", "earliest")
-            .load()
+        )
+        if offsets_per_batch:
+            reader = reader.option("maxOffsetsPerTrigger", offsets_per_batch)
+        return (
+            reader.load()
             .select(F.col("partition").cast("int").alias("topic_partition"),
                     F.col("offset").alias("msg_offset"),
                     F.col("timestamp").alias("received_at"),
