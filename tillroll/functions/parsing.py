@@ -55,10 +55,6 @@ def strip_all_space(c) -> Column:
     return F.trim(_col(c), F.lit(PY_WHITESPACE))
 
 
-def _try_cast(c: Column, type_name: str) -> Column:
-    return c.try_cast(type_name)
-
-
 def _type_name(column: str) -> str:
     return schema.typed_type(column).simpleString()
 
@@ -82,14 +78,14 @@ def tolerant_integer(c, type_name: str = "int") -> Column:
     whole = F.concat(
         F.regexp_extract(t, r"^([+-]?)", 1), F.lit("0"), F.regexp_extract(t, r"^[+-]?(\d*)", 1)
     )
-    return F.when(t.rlike(PLAIN_DECIMAL_TEXT), _try_cast(whole, type_name)).cast(type_name)
+    return F.when(t.rlike(PLAIN_DECIMAL_TEXT), whole.try_cast(type_name)).cast(type_name)
 
 
 def tolerant_decimal(c, precision: int, scale: int) -> Column:
     """Decimal number (optional exponent) rounded half away from zero; junk or overflow NULL."""
     t = strip_ascii_space(c)
     type_name = f"decimal({precision},{scale})"
-    return F.when(t.rlike(DECIMAL_TEXT), _try_cast(t, type_name)).cast(type_name)
+    return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(type_name)).cast(type_name)
 
 
 def tolerant_value(column: str, c=None) -> Column:
@@ -114,10 +110,10 @@ def strict_ok(column: str, c=None) -> Column:
     empty = c.isNull() | (c == "")
     if column in schema.ID_COLUMNS or column in schema.INT_COLUMNS:
         t = strip_ascii_space(c)
-        return empty | (t.rlike(INTEGER_TEXT) & _try_cast(t, _type_name(column)).isNotNull())
+        return empty | (t.rlike(INTEGER_TEXT) & t.try_cast(_type_name(column)).isNotNull())
     if column in schema.DECIMAL_COLUMNS:
         t = strip_ascii_space(c)
-        return empty | (t.rlike(DECIMAL_TEXT) & _try_cast(t, _type_name(column)).isNotNull())
+        return empty | (t.rlike(DECIMAL_TEXT) & t.try_cast(_type_name(column)).isNotNull())
     if column in schema.DATE_COLUMNS:
         return empty | parse_date(c).isNotNull()
     return F.lit(True)
@@ -132,7 +128,7 @@ def strict_value(column: str, c=None) -> Column:
     if column in schema.DATE_COLUMNS:
         value = parse_date(c)
     else:
-        value = _try_cast(strip_ascii_space(c), type_name)
+        value = strip_ascii_space(c).try_cast(type_name)
     message = F.concat(
         F.lit(f"untypeable {column} value '"), F.coalesce(c, F.lit("")), F.lit("'")
     )
@@ -162,7 +158,7 @@ def stream_float(t) -> Column:
     """
     t = _col(t)
     ok = t.rlike(DECIMAL_TEXT) | t.rlike(SPECIAL_FLOAT_TEXT)
-    return F.when(ok, _try_cast(t, "double"))
+    return F.when(ok, t.try_cast("double"))
 
 
 def stream_number(column: str, t, d) -> tuple[Column, Column]:
@@ -176,9 +172,9 @@ def stream_number(column: str, t, d) -> tuple[Column, Column]:
     type_name = _type_name(column)
     finite = d.isNotNull() & ~F.isnan(d) & ~d.isin(float("inf"), float("-inf"))
     if column in schema.DECIMAL_COLUMNS:
-        value = F.when(finite, _try_cast(t, type_name))
+        value = F.when(finite, t.try_cast(type_name))
     else:
-        value = F.when(finite, _try_cast(d, type_name))
+        value = F.when(finite, d.try_cast(type_name))
     violation = d.isNotNull() & ~F.isnan(d) & (~finite | value.isNull())
     if column in schema.ID_COLUMNS:
         value = F.when(value != 0, value)
@@ -207,7 +203,7 @@ def file_number(load_file="load_file") -> Column:
     """Position of a feed file in load order: 0 for 'MOCK_DATA.csv', k for 'MOCK_DATA (k).csv'."""
     f = _col(load_file)
     return F.coalesce(
-        _try_cast(F.regexp_extract(f, FILE_NUMBER_TEXT, 1), "int"), F.lit(0)
+        F.regexp_extract(f, FILE_NUMBER_TEXT, 1).try_cast("int"), F.lit(0)
     )
 
 
