@@ -16,7 +16,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 REPO = Path(__file__).resolve().parent.parent
-SQL_DIRS = [REPO / "tillroll" / d / "sql" for d in ("plans", "operators", "streaming")]
+SQL_DIRS = [REPO / "tillroll" / d / "sql" for d in ("plans", "operators", "streaming", "sources")]
 
 
 @pytest.fixture(scope="session")

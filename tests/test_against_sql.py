@@ -9,7 +9,7 @@ from tillroll import jobs
 
 NAMES = sorted(p.stem for d in SQL_DIRS if d.is_dir() for p in d.glob("*.sql"))
 ORDERED = {"monthly_sales_analysis", "monthly_sales_counts", "yearly_sales_analysis",
-           "revenue_period_comparison"}
+           "revenue_period_comparison", "publish_feed_messages"}
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
