@@ -101,3 +101,17 @@ def test_incremental_load_appends_only_new(spark, scratch):
     again = {r["table_name"]: r["added_rows"]
              for r in warehouse.load_warehouse_incremental(new, root).collect()}
     assert again["fact_sales"] == 3 and again["dim_customer"] == 0 and again["dim_store"] == 0
+
+
+def test_create_tables_then_reset(spark, scratch):
+    root = scratch + "/wh"
+    store = warehouse.warehouse_store(spark, root)
+    assert store.create() == sorted(schema.WAREHOUSE_TABLES)
+    for name in schema.WAREHOUSE_TABLES:
+        table = store.table(name)
+        assert table.count() == 0 and table.schema == schema.WAREHOUSE_SCHEMAS[name]
+    warehouse.load_warehouse_tolerant(feed(spark, [{}]), root)
+    assert store.create() == sorted(schema.WAREHOUSE_TABLES)     # kept: a load exists
+    assert store.table("fact_sales").count() == 1
+    store.create(reset=True)                                      # dropped and declared anew
+    assert all(store.table(n).count() == 0 for n in schema.WAREHOUSE_TABLES)
