@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import exact_duplicates, near_duplicates, token_blocks, vector_search
+from tillroll.llm import exact_duplicates, hidden_markov, near_duplicates, packing, piece_lattice, token_blocks, toxicity, vector_search
 from tillroll.session import fresh_folder
 from tillroll.sources.tables import read_table
 
@@ -38,3 +39,34 @@ def token_block_documents(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_folder(spark, "token-blocks")
     token_blocks.write_token_blocks(read_table(spark, folder, "documents"), path, tokenizer_file())
     return token_blocks.read_token_blocks(spark, path)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents' token ids in sequences of at most 1024, as pieces with their checksums."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), tokenizer_file(), 1024, with_ids=False)
+
+
+def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts with a toxicity label, without those of the held-out fifth of all documents."""
+    labels = read_table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id"), 5))
+    return read_table(spark, folder, "documents").select("doc_id", "text").join(
+        labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labels."""
+    scores = toxicity.toxicity_scores(read_table(spark, folder, "documents"), labelled_texts(spark, folder))
+    return scores.select("doc_id", toxicity.held_out(F.col("doc_id"), 5).alias("held_out"), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probabilities of all documents, learnt from nine tenths of them."""
+    documents, held_out = read_table(spark, folder, "documents"), toxicity.held_out(F.col("doc_id"), 10)
+    scores = hidden_markov.score_texts(documents, documents.where(~held_out))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def sentence_piece_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of all documents."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_lattice.encode_documents(read_table(spark, folder, "documents"), model)
