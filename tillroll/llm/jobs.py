@@ -47,10 +47,9 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with a toxicity label, without those of the held-out fifth of all documents."""
+    """A sample of labelled texts, without those of the held-out fifth of all documents."""
     labels = read_table(spark, folder, "labels").where(~toxicity.held_out(F.col("doc_id"), 5))
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(
-        labels.select("doc_id", "toxic"), "doc_id").select("text", "toxic")
+    return toxicity.labelled_sample(read_table(spark, folder, "documents"), labels)
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:

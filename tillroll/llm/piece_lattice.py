@@ -97,7 +97,8 @@ def decode_documents(encoded: DataFrame, model_file: str, id_column: str = "doc_
     codes = encoded.sparkSession.createDataFrame([(i, f"{b:02X}") for b, i in enumerate(byte_ids)], "id int, code string")
     table = F.broadcast(pieces.select("id", F.hex(F.encode(F.replace("piece", F.lit(SPACE), F.lit(" ")), "utf-8"))
                                       .alias("code")).union(codes))
-    rows = encoded.select(F.monotonically_increasing_id().alias("tag"), id_column, F.posexplode_outer("ids").alias("place", "id"))
+    rows = (encoded.select(F.monotonically_increasing_id().alias("tag"), id_column, "ids")
+            .select("tag", id_column, F.posexplode_outer("ids").alias("place", "id")))
     code = F.array_join("parts.code", "")
     return (rows.join(table, "id", "left").groupBy("tag", id_column)
             .agg(F.array_sort(F.collect_list(F.struct("place", "code"))).alias("parts"))

@@ -5,7 +5,7 @@ varying endings share. They are hashed into 2**20 buckets, and the buckets that
 other labelled texts best become features. Besides a weight for each feature, the machine learns
 a short vector whose products weigh pairs, such as an insult beside the mention of a group.
 
-Only the fit uses a sample, of at most ``sample_rows`` labelled texts; every text is scored whole.
+Only the fit uses a sample of labelled texts, of bounded size; every text is scored whole.
 """
 
 from __future__ import annotations
@@ -33,8 +33,15 @@ def hashed_terms(text: Column) -> Column:
                                         lambda t: F.pmod(F.xxhash64(t), F.lit(BUCKETS)).cast("string")))
 
 
-def toxicity_scores(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id",
+def labelled_sample(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                     text_column: str = "text", sample_rows: int = 20_000) -> DataFrame:
+    """(text, toxic) of at most ``sample_rows`` labels of 0 or 1, chosen by the hash of their identifier."""
+    some = labels.where("toxic in (0, 1)").select(id_column, "toxic").orderBy(F.xxhash64(id_column), "toxic").limit(sample_rows)
+    return documents.select(id_column, F.col(text_column).alias("text")).join(F.broadcast(some), id_column).select("text", "toxic")
+
+
+def toxicity_scores(documents: DataFrame, labelled: DataFrame, id_column: str = "doc_id",
+                    text_column: str = "text") -> DataFrame:
     """Scores every row of ``documents`` from 0 to 1; higher means that label 1 is likelier.
 
     ``labelled`` holds text and toxic (0 or 1); rows with another or no label are ignored. Returns
@@ -43,8 +50,7 @@ def toxicity_scores(documents: DataFrame, labelled: DataFrame, id_column: str =
     of label 1 (0 without any label).
     """
     sample = materialise(
-        labelled.where("toxic in (0, 1)").orderBy(F.xxhash64("text"), "toxic").limit(sample_rows)
-        .select(F.col("toxic").cast("double").alias("label"), hashed_terms(F.col("text")).alias("terms")), "labelled")
+        labelled.where("toxic in (0, 1)").select(F.col("toxic").cast("double").alias("label"), hashed_terms(F.col("text")).alias("terms")), "labelled")
     rows, toxic = sample.agg(F.count("*"), F.sum("label")).first()
     texts = documents.select(F.col(id_column), F.col(text_column).alias("text"))
     if not toxic or toxic == rows:
