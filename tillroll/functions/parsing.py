@@ -173,6 +173,8 @@ def stream_number(column: str, t, d) -> tuple[Column, Column]:
     finite = d.isNotNull() & ~F.isnan(d) & ~d.isin(float("inf"), float("-inf"))
     if column in schema.DECIMAL_COLUMNS:
         value = F.when(finite, t.try_cast(type_name))
+    elif column in schema.ID_COLUMNS:  # a double would round ids beyond 2**53
+        value = F.when(finite, t.try_cast("decimal(38,18)").try_cast(type_name))
     else:
         value = F.when(finite, d.try_cast(type_name))
     violation = d.isNotNull() & ~F.isnan(d) & (~finite | value.isNull())

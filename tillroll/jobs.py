@@ -12,9 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
 from tillroll.plans import profiles, reports, warehouse
-from tillroll.session import fresh_folder
+from tillroll.session import checkpoint_dir, fresh_folder
 from tillroll.sources import messages as message_sources
-from tillroll.sources.tables import read_messages, read_staging, read_table, read_warehouse
+from tillroll.sources.tables import (
+    read_messages,
+    read_staging,
+    read_table,
+    read_warehouse,
+    table_path,
+)
 from tillroll.streaming import decode, members, monitor
 from tillroll.streaming import loader as stream_loader
 
@@ -269,11 +275,12 @@ def stream_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted messages; the admitted log is cached because members number it in several passes.
+    """Accepted messages; the admitted log is written once because members number it in several passes.
 
-    Caching before the filter keeps the filter from being pushed into the cleaning expressions.
+    Writing before the filter keeps the filter from being pushed into the cleaning expressions.
     """
-    return _admitted(spark, folder).persist().where("accepted")
+    checkpoint_dir(spark)
+    return _admitted(spark, folder).checkpoint().where("accepted")
 
 
 def stream_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
@@ -326,10 +333,11 @@ def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
 def late_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per broker day, accepted messages dated more than 30 days back or in the future.
 
-    The admitted log is cached first: the aggregate reads the admission verdict several times,
+    The admitted log is written first: the aggregate reads the admission verdict several times,
     and inlining it into each aggregate input would repeat the whole cleaning per use.
     """
-    return monitor.late_sales_by_day(_admitted(spark, folder).persist())
+    checkpoint_dir(spark)
+    return monitor.late_sales_by_day(_admitted(spark, folder).checkpoint())
 
 
 def feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,7 +352,7 @@ def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     returns the committed row count of each table.
     """
     root = fresh_folder(spark, "stream-warehouse")
-    stream = message_sources.message_stream(spark, folder=folder, file_glob="feed_messages.parquet")
+    stream = message_sources.message_table_stream(spark, table_path(folder, "feed_messages"))
     query = stream_loader.start_stream_load(stream, root, root + "/_checkpoint",
                                             available_now=True)
     query.awaitTermination()

@@ -1,8 +1,7 @@
 """Surrogate keys: gapless numbering of rows in a global order.
 
-``row_number().over(Window.orderBy(...))`` moves every row into one partition, which is only
-acceptable for a frame of checked, bounded size. Larger frames are range-partitioned and sorted on
-the order, each row takes its position inside its partition, and the per-partition row counts (one
+``row_number().over(Window.orderBy(...))`` moves every row into one partition. Instead the rows are
+range-partitioned and sorted on the order, each row takes its position inside its partition, and the per-partition row counts (one
 small row per partition) give each partition's offset. The ranged rows are checkpointed first, so
 both the counting pass and the numbering pass read the same partitions even if an executor is lost
 in between.
@@ -22,17 +21,12 @@ def _order_columns(order) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
-# Frames up to this many rows are numbered by one sorted task; beyond it, distributed.
-SINGLE_TASK_ROWS = 500_000
-
-
 def dense_keys(
     df: DataFrame,
     order,
     key: str,
     start: int | Column = 0,
     partitions: int | None = None,
-    single_task_rows: int = SINGLE_TASK_ROWS,
 ) -> DataFrame:
     """Adds ``key`` numbering the rows start+1, start+2, ... in ``order``.
 
@@ -40,16 +34,9 @@ def dense_keys(
     order receive consecutive numbers in an unspecified order among themselves, so the order should
     be unique up to identical rows. ``start`` may be a literal or a scalar column, such as the
     current maximum key of a table being appended to.
-
-    The size is checked first: a frame of at most ``single_task_rows`` rows (a checked bound) is
-    numbered by one window task; a larger one by the distributed method below. The check stops
-    reading once the bound is passed, so on a large frame it costs a bounded number of rows.
     """
     sort = _order_columns(order)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if single_task_rows and df.limit(single_task_rows + 1).count() <= single_task_rows:
-        w = Window.orderBy(*sort)
-        return df.withColumn(key, (start_col + F.row_number().over(w)).cast("bigint"))
     spark = df.sparkSession
     checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -91,16 +91,3 @@ def money(c) -> Column:
 def mean_of(total: str, count: str) -> Column:
     """total / count as double; NULL when count is 0."""
     return F.try_divide(F.col(total).cast("double"), F.col(count).cast("double"))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions ``df`` when it has fewer partitions than the session has cores.
-
-    A small input stored as one file arrives as one partition, and CPU-heavy typing or JSON
-    decoding would then run in a single task. Inputs large enough to matter already have more
-    partitions than cores, and for them this returns ``df`` unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df

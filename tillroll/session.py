@@ -3,13 +3,12 @@
 Intermediate results that must not be recomputed (numbered rows) are cut from their lineage with
 a reliable ``checkpoint()`` into the folder the cluster names in ``spark.checkpoint.dir``. Outputs
 of the query entry points go to ``tillroll.output.dir`` when set, else into a fresh folder under
-the checkpoint folder. Both are shared folders on a cluster; only a local-mode session without any
-setting gets a private temporary folder.
+the checkpoint folder. A session without a checkpoint folder gets one in its warehouse folder, which
+executors share as well.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,25 +16,14 @@ from pyspark.sql import SparkSession
 OUTPUT_DIR_CONF = "tillroll.output.dir"
 
 
-def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's reliable checkpoint folder; set up only for local sessions lacking one."""
+    """The session's reliable checkpoint folder; set up for sessions lacking one."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if not _is_local(spark):
-        raise RuntimeError(
-            "set spark.checkpoint.dir to a folder shared by all executors before running jobs"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-checkpoint-"))
+    shared = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or shared)
     return sc.getCheckpointDir()
 
 

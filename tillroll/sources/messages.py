@@ -56,6 +56,19 @@ def write_message_files(messages: DataFrame, path: str) -> None:
     ).write.mode("errorifexists").parquet(path))
 
 
+def message_table_stream(spark: SparkSession, path: str) -> DataFrame:
+    """Streams a message table stored as one Parquet file or as a folder of part files.
+
+    Fails if there is nothing at ``path``.
+    """
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place)
+    if found.isDirectory():
+        return message_stream(spark, folder=path)
+    folder, _, name = path.rpartition("/")
+    return message_stream(spark, folder=folder, file_glob=name)
+
+
 def message_stream(spark: SparkSession, *, kafka_servers: str | None = None,
                    topic: str | None = None, folder: str | None = None,
                    file_glob: str | None = None, files_per_batch: int | None = None,

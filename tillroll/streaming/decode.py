@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll import schema
-from tillroll.operators.relational import spread
 from tillroll.plans.profiles import admission_reason, stream_clean
 
 ARRIVAL_COLUMNS = ["received_at", "topic_partition", "msg_offset"]
@@ -35,19 +34,16 @@ _FIELDS_SCHEMA = ", ".join(f"{c} string" for c in schema.STAGING_COLUMNS)
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Adds kind, field_count, record_id and the body's 50 fields as text (``f_<name>``).
 
-    The body is validated once as JSON; its kind comes from its first and last characters, and
+    The body is validated as JSON; its kind comes from its first character, and
     emptiness from cheap checks on the text, so no value is re-serialised.
     """
     body = F.col("msg_value")
     text = F.trim(body, F.lit(_JSON_SPACE))
     head = F.substring(text, 1, 1)
-    tail = F.substring(text, -1, 1)
-    # The variant parser accepts trailing text after a value; a JSON document does not.
-    closed = (
-        F.when(head == "{", tail == "}").when(head == "[", tail == "]")
-        .when(head == '"', tail == '"').otherwise(tail.rlike(r"[0-9a-zA-Z]"))
-    )
-    valid = F.call_function("try_parse_json", body).isNotNull() & closed
+    # The variant parser accepts trailing text after a value; a JSON document does not. Only a single
+    # value stays valid both as the element of an array and as the value of a field.
+    valid = (F.call_function("try_parse_json", F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.call_function("try_parse_json", F.concat(F.lit('{"v":'), body, F.lit("}"))).isNotNull())
     empty = (
         ((head == "{") & (F.size(F.json_object_keys(body)) == 0))
         | ((head == "[") & (F.json_array_length(body) == 0))
@@ -60,7 +56,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(head == "{", F.lit("object"))
         .otherwise(F.lit("other"))
     )
-    decoded = spread(messages).select("*", kind.alias("kind"))
+    decoded = messages.select("*", kind.alias("kind"))
     is_object = F.col("kind") == "object"
     # Fields bind by name: a missing one is NULL, unknown ones are ignored, numbers read as text.
     fields = F.from_json(F.when(is_object, body), _FIELDS_SCHEMA)

@@ -14,6 +14,8 @@ topic partition or time-ordered files give.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,17 +45,23 @@ def stream_store(spark: SparkSession, root: str) -> TableStore:
     return TableStore(spark, root, {**schema.WAREHOUSE_SCHEMAS, "stream_status": STATUS_SCHEMA})
 
 
-def apply_batch(store: TableStore, batch: DataFrame, batch_id: int) -> None:
-    """Loads one micro-batch of raw messages; a batch committed before is skipped."""
+def stream_identity(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint folder, across restarts."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def apply_batch(store: TableStore, batch: DataFrame, batch_id: int, stream_id: str = "") -> None:
+    """Loads one micro-batch of raw messages; one that this stream committed before is skipped."""
     state = store.state()
-    if batch_id in state.batches:
+    if (stream_id, batch_id) in state.batches:
         return
     admitted = admit_messages(decode_messages(batch)).persist()
     try:
         existing = {name: store.table(name, state.visible) for name in schema.WAREHOUSE_TABLES}
+        existing["fact_sales"] = store.table("fact_sales", [])  # facts are only added to
         # Generated keys are gapless, so each table's next start is its start plus rows added.
         starts = {t: state.high_water.get(t, 0) for t in members.GENERATED_KEYS}
-        load = store.begin(STREAM_KIND, batch_id, state=state)
+        load = store.begin(STREAM_KIND, batch_id, state=state, stream_id=stream_id)
 
         def materialize(name: str, rows: DataFrame) -> DataFrame:
             store.write(load, name, rows)
@@ -74,7 +82,8 @@ def start_stream_load(messages: DataFrame, root: str, checkpoint: str,
     store = stream_store(messages.sparkSession, root)
     writer = (
         messages.writeStream
-        .foreachBatch(lambda df, batch_id: apply_batch(store, df, batch_id))
+        .foreachBatch(lambda df, batch_id: apply_batch(
+            store, df, batch_id, stream_identity(messages.sparkSession, checkpoint)))
         .option("checkpointLocation", checkpoint)
         .queryName(f"tillroll_stream_load_{abs(hash(root)) % 10**8}")
     )
