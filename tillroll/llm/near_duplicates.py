@@ -94,10 +94,10 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .mapInArrow(_confirm(size, percent), "a bigint, b bigint"))
 
 
-def _members_of_mixed_buckets(banded: DataFrame, links: DataFrame) -> DataFrame:
+def _members_of_mixed_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
     """(band, id, n_shingles, component) of every bucket that holds more than one component."""
     labels = connected_components(links).withColumnRenamed("node", "id")
-    members = banded.join(labels, "id", "left").select(
+    members = buckets.join(labels, "id", "left").select(
         "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
     mixed = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo <> hi").select("band"))
@@ -128,14 +128,14 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
         .select("id", "n_shingles", F.explode("bands").alias("band")), "bands")
 
     shared = banded.groupBy("band").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-    tested = materialise(
-        banded.join(shared.where("centre < last"), "band").where("id > centre")
-        .select(F.col("centre").alias("a"), F.col("id").alias("b")).distinct(), "pairs")
+    buckets = materialise(banded.join(shared.where("centre < last"), "band").drop("last"), "buckets")
+    tested = materialise(buckets.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
+                         .distinct(), "pairs")
     links = materialise(_linked(tested, texts, shingle_words, percent), "links")
     found, turn = True, 0
     while found:
         turn += 1
-        members = _members_of_mixed_buckets(banded, links)
+        members = _members_of_mixed_buckets(buckets, links)
         row = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "n_shingles", "component")
         centres = members.groupBy("band").agg(F.min(row).alias("centre"))
         # 100 * |A and B| >= percent * |A or B| needs sets whose sizes differ by no more than that.
