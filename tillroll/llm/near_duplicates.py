@@ -129,6 +129,8 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
 
     shared = banded.groupBy("band").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
     buckets = materialise(banded.join(shared.where("centre < last"), "band").drop("last"), "buckets")
+    # Only texts that share a bucket are compared; all others are moved once, here.
+    texts = materialise(texts.join(buckets.select("id").distinct(), "id", "left_semi"), "shared-texts")
     tested = materialise(buckets.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
                          .distinct(), "pairs")
     links = materialise(_linked(tested, texts, shingle_words, percent), "links")
