@@ -120,6 +120,14 @@ def test_sentence_pieces_round_trip(documents):
     assert texts == {i: t or "" for i, t in TEXTS if i not in (6, 7)}
 
 
+def test_sentence_pieces_do_not_depend_on_held_words(documents):
+    """Joined words get the same ids as those that tasks hold."""
+    def encoded(frequent):
+        return sorted((r.doc_id, r.ids) for r in piece_lattice.encode_documents(documents, PIECES, frequent=frequent).collect())
+
+    assert encoded(0) == encoded(5) == encoded(100_000)
+
+
 def test_language_model_prefers_its_own_language(spark, documents):
     rows = hidden_markov.score_texts(documents, documents, passes=2).collect()
     assert len(rows) == len(TEXTS) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)

@@ -3,16 +3,25 @@
 Every distinct word is a small graph: its substrings up to the longest piece are joined to the piece
 table, and each match is an edge from its first to its last character. A fold over the edges, by
 rising end, keeps the best path to each position (Viterbi). A character without a piece is an edge
-of byte pieces, so each text has a path. Documents then take their words' ids by a join.
+of byte pieces, so each text has a path.
+
+Documents then take their words' ids. The most frequent words are a table of bounded size that every
+task holds; only the places of other words are shuffled and joined.
 
 A word is a run of spaces with the other characters up to the next space; no piece of such a
-vocabulary reaches over a word's end. The result is the segmentation with the highest sum of piece
-scores. That is what the library returns for a unigram file. For a BPE file, whose scores are ranks
-of merges, it is a valid encoding too, but not always the one that merging gives.
+vocabulary reaches over a word's end. Control characters that no longer piece holds, such as line
+feeds, stand alone. The result is the segmentation with the highest sum of piece scores. That is what
+the library returns for a unigram file. For a BPE file, whose scores are ranks of merges, it is a
+valid encoding too, but not always the one that merging gives.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -22,31 +31,38 @@ from tillroll.llm.scratch import materialise
 SPACE = "▁"
 #: What an edge of byte pieces costs beyond the lowest score of a piece.
 UNKNOWN_COST = 10.0
+#: Words that every task holds: at most so many, of at most so many characters.
+FREQUENT, FREQUENT_CHARS = 1 << 17, 128
 
 
-def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[int]]:
-    """(piece, id, score) of the ordinary pieces, and the ids of the 256 byte pieces."""
+def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[int], str]:
+    """(piece, id, score) of the ordinary pieces, the ids of the 256 byte pieces, and the word pattern."""
     model = SentencePieceProcessor(model_file=model_file)
     ordinary = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in range(model.get_piece_size())
                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
+    joined = {c for piece, _, _ in ordinary if len(piece) > 1 for c in piece}
+    alone = "".join(f"\\x{c:02x}" for c in range(32) if chr(c) not in joined)
+    pattern = f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else "")
     return (spark.createDataFrame(ordinary, "piece string, id int, score double"),
-            [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)])
+            [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], pattern)
 
 
-def words_of(text: Column) -> Column:
+def words_of(text: Column, pattern: str) -> Column:
     """The words of a text in order, spaces as visible marks, with the mark that the library puts first."""
     marked = F.concat(F.lit(SPACE), F.replace(text, F.lit(" "), F.lit(SPACE)))
     return F.when(text == "", F.array().cast("array<string>")).otherwise(
-        F.regexp_extract_all(marked, F.lit(f"{SPACE}+[^{SPACE}]*"), F.lit(0)))
+        F.regexp_extract_all(marked, F.lit(pattern), F.lit(0)))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> DataFrame:
     """(word, ids) for a table of distinct words."""
     longest, lowest = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
-    starts = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word") - 1)).alias("start"))
-    spans = starts.select("word", "start", F.explode(F.sequence(
-        F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("start")))).alias("chars"))
-    spans = spans.withColumn("piece", F.expr("substring(word, start + 1, chars)"))
+    # Each place of a word carries only the characters that a piece from there can hold.
+    letters = F.split("word", "")
+    ahead = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.array_join(F.slice("letters", i, longest), ""))
+    starts = words.select("word", letters.alias("letters")).select("word", F.posexplode(ahead).alias("start", "ahead"))
+    spans = starts.select("word", "start", "ahead", F.explode(F.sequence(F.lit(1), F.length("ahead"))).alias("chars"))
+    spans = spans.withColumn("piece", F.expr("substring(ahead, 1, chars)"))
     code = F.hex(F.encode("piece", "utf-8"))
     as_bytes = F.transform(F.sequence(F.lit(0), (F.length(code) / 2 - 1).cast("int")), lambda i: F.element_at(
         F.array(*map(F.lit, byte_ids)), F.conv(F.substring(code, (2 * i + 1).cast("int"), F.lit(2)), 16, 10).cast("int") + 1))
@@ -77,23 +93,64 @@ def _extend(best: Column, edge: Column) -> Column:
             .otherwise(best))
 
 
-def encode_documents(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def _encode_frequent(known: dict[str, bytes], pattern: str):
+    """For each text: the ids of its frequent words, in runs, and the other words between these runs."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = re.compile(pattern)
+        for batch in batches:
+            ids, ends, runs, others, gaps = [], [0], [0], [], [0]
+            for text in batch.column("text").to_pylist():
+                size = ends[-1]
+                for word in words.findall(SPACE + text.replace(" ", SPACE)) if text else ():
+                    found = known.get(word)
+                    if found is None:
+                        others.append(word)
+                        ends.append(size)
+                    else:
+                        ids.append(found)
+                        size += len(found) // 4
+                ends.append(size)
+                runs.append(len(ends) - 1)
+                gaps.append(len(others))
+            flat = pa.array(np.frombuffer(b"".join(ids), dtype="<i4"))
+            yield pa.RecordBatch.from_arrays([
+                batch.column("tag"), batch.column("id"),
+                pa.ListArray.from_arrays(pa.array(runs, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)),
+                pa.ListArray.from_arrays(pa.array(gaps, pa.int32()), pa.array(others, pa.string()))],
+                names=["tag", "id", "runs", "others"])
+    return run
+
+
+def encode_documents(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text",
+                     frequent: int = FREQUENT) -> DataFrame:
     """Returns the identifier and ``ids`` of every row; null and empty texts have no ids."""
-    spark = documents.sparkSession
-    pieces, byte_ids = piece_table(spark, model_file)
-    rows = documents.select(F.monotonically_increasing_id().alias("tag"), F.col(id_column),
-                            words_of(F.coalesce(text_column, F.lit(""))).alias("words"))
-    distinct = rows.select(F.explode("words").alias("word")).distinct()
-    known = materialise(encode_words(distinct, pieces, byte_ids), "encoded-words")
-    places = rows.select("tag", id_column, F.posexplode_outer("words").alias("place", "word"))
-    return (places.join(known, "word", "left").groupBy("tag", id_column)
-            .agg(F.array_sort(F.collect_list(F.when(F.col("word").isNotNull(), F.struct("place", "ids")))).alias("parts"))
-            .select(id_column, F.flatten("parts.ids").alias("ids")))
+    pieces, byte_ids, pattern = piece_table(documents.sparkSession, model_file)
+    text = F.coalesce(F.col(text_column), F.lit(""))
+    counts = materialise(documents.select(F.explode(words_of(text, pattern)).alias("word"))
+                         .groupBy("word").agg(F.count("*").alias("n")), "word-counts")
+    encoded = materialise(encode_words(counts.select("word"), pieces, byte_ids), "encoded-words")
+    top = counts.where(F.length("word") <= FREQUENT_CHARS).orderBy(F.desc("n"), "word").limit(frequent)
+    table = encoded.join(top, "word").select("word", "ids").toArrow()
+    ids = table.column("ids").combine_chunks()
+    flat, ends = np.asarray(ids.values, dtype="<i4"), np.asarray(ids.offsets).tolist()
+    known = {w: flat[a:b].tobytes() for w, a, b in zip(table.column("word").to_pylist(), ends[:-1], ends[1:], strict=True)}
+
+    kind = documents.schema[id_column].dataType.simpleString()
+    rows = materialise(
+        documents.select(F.monotonically_increasing_id().alias("tag"), F.col(id_column).alias("id"), text.alias("text"))
+        .mapInArrow(_encode_frequent(known, pattern), f"tag bigint, id {kind}, runs array<array<int>>, others array<string>"),
+        "encoded-runs")
+    whole = rows.where(F.size("others") == 0).select(F.col("id").alias(id_column), F.flatten("runs").alias("ids"))
+    open_rows = rows.where(F.size("others") > 0)
+    filled = (open_rows.select("tag", F.posexplode("others").alias("place", "word")).join(encoded, "word")
+              .groupBy("tag").agg(F.array_sort(F.collect_list(F.struct("place", "ids"))).alias("parts")))
+    joined = F.zip_with("runs", "parts.ids", lambda run, part: F.concat(run, F.coalesce(part, F.array().cast("array<int>"))))
+    return whole.union(open_rows.join(filled, "tag").select(F.col("id").alias(id_column), F.flatten(joined).alias("ids")))
 
 
 def decode_documents(encoded: DataFrame, model_file: str, id_column: str = "doc_id") -> DataFrame:
     """The identifier and text of rows with ``ids``; null and empty ids give an empty text."""
-    pieces, byte_ids = piece_table(encoded.sparkSession, model_file)
+    pieces, byte_ids, _ = piece_table(encoded.sparkSession, model_file)
     codes = encoded.sparkSession.createDataFrame([(i, f"{b:02X}") for b, i in enumerate(byte_ids)], "id int, code string")
     table = F.broadcast(pieces.select("id", F.hex(F.encode(F.replace("piece", F.lit(SPACE), F.lit(" ")), "utf-8"))
                                       .alias("code")).union(codes))
