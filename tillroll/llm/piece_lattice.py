@@ -9,8 +9,8 @@ Documents then take their words' ids. The most frequent words are a table of bou
 task holds; only the places of other words are shuffled and joined.
 
 A word is a run of spaces with the other characters up to the next space; no piece of such a
-vocabulary reaches over a word's end. Control characters that no longer piece holds, such as line
-feeds, stand alone. The result is the segmentation with the highest sum of piece scores. That is what
+vocabulary reaches over a word's end. ASCII characters that no longer piece holds, such as line
+feeds and often digits, stand alone. The result is the segmentation with the highest sum of piece scores. That is what
 the library returns for a unigram file. For a BPE file, whose scores are ranks of merges, it is a
 valid encoding too, but not always the one that merging gives.
 """
@@ -33,6 +33,8 @@ SPACE = "▁"
 UNKNOWN_COST = 10.0
 #: Words that every task holds: at most so many, of at most so many characters.
 FREQUENT, FREQUENT_CHARS = 1 << 17, 128
+#: About so many distinct words unfold into edges in one task, which then fit in its memory.
+WORDS_PER_TASK = 1 << 15
 
 
 def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[int], str]:
@@ -41,7 +43,7 @@ def piece_table(spark: SparkSession, model_file: str) -> tuple[DataFrame, list[i
     ordinary = [(model.id_to_piece(i), i, float(model.get_score(i))) for i in range(model.get_piece_size())
                 if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     joined = {c for piece, _, _ in ordinary if len(piece) > 1 for c in piece}
-    alone = "".join(f"\\x{c:02x}" for c in range(32) if chr(c) not in joined)
+    alone = "".join(f"\\x{c:02x}" for c in range(128) if chr(c) not in joined)
     pattern = f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else "")
     return (spark.createDataFrame(ordinary, "piece string, id int, score double"),
             [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], pattern)
@@ -57,6 +59,9 @@ def words_of(text: Column, pattern: str) -> Column:
 def encode_words(words: DataFrame, pieces: DataFrame, byte_ids: list[int]) -> DataFrame:
     """(word, ids) for a table of distinct words."""
     longest, lowest = pieces.agg(F.max(F.length("piece")), F.min("score")).first()
+    # Words are dealt out before they unfold, so that all edges of a word are made where they are grouped. As a
+    # word becomes many edges, the number of tasks follows from the words and not from their bytes.
+    words = words.repartition(1 + words.count() // WORDS_PER_TASK, "word")
     # Each place of a word carries only the characters that a piece from there can hold.
     letters = F.split("word", "")
     ahead = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.array_join(F.slice("letters", i, longest), ""))
