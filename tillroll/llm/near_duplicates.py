@@ -82,23 +82,26 @@ def _confirm(size: int, percent: int):
                 both = np.sort(np.concatenate((left, right)))
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            yield batch.drop_columns(["text_a", "text_b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets are similar enough."""
+    """The pairs (a, b) whose full shingle sets are similar enough, with all columns of ``pairs``."""
     left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    return (pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-            .mapInArrow(_confirm(size, percent), "a bigint, b bigint"))
+    return (pairs.join(left, "a").join(right, "b").select(*pairs.columns, "text_a", "text_b")
+            .mapInArrow(_confirm(size, percent), pairs.schema))
 
 
-def _members_of_mixed_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
-    """(band, id, n_shingles, component) of every bucket that holds more than one component."""
-    labels = connected_components(links).withColumnRenamed("node", "id")
-    members = buckets.join(labels, "id", "left").select(
-        "band", "id", "n_shingles", F.coalesce("component", "id").alias("component"))
+def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
+    """(band, id, n_shingles, component) of every bucket that still holds several components.
+
+    ``links`` (a, b) joins components of ``members``.
+    """
+    merged = connected_components(links).withColumnRenamed("component", "into")
+    members = members.join(merged, F.col("component") == F.col("node"), "left").select(
+        "band", "id", "n_shingles", F.coalesce("into", "component").alias("component"))
     mixed = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo <> hi").select("band"))
     return materialise(members.join(mixed, "band"), "mixed-buckets")
@@ -134,10 +137,10 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
     tested = materialise(buckets.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
                          .distinct(), "pairs")
     links = materialise(_linked(tested, texts, shingle_words, percent), "links")
-    found, turn = True, 0
-    while found:
+    members, joined, turn = buckets.withColumn("component", F.col("id")), links, 0
+    while turn == 0 or not joined.isEmpty():
         turn += 1
-        members = _members_of_mixed_buckets(buckets, links)
+        members = _in_mixed_buckets(members, joined)
         row = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "n_shingles", "component")
         centres = members.groupBy("band").agg(F.min(row).alias("centre"))
         # 100 * |A and B| >= percent * |A or B| needs sets whose sizes differ by no more than that.
@@ -145,12 +148,15 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
             (F.col("component") != F.col("centre.component"))
             & (100 * F.least("n_shingles", "centre.n_shingles")
                >= percent * F.greatest("n_shingles", "centre.n_shingles")))
+        own, other = F.struct("id", "component"), F.struct("centre.id", "centre.component")
         pairs = materialise(
-            pairs.select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+            pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                    F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b"))
             .distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
         more = materialise(_linked(pairs, texts, shingle_words, percent), "links")
-        found = not more.isEmpty()
-        tested, links = tested.union(pairs), links.union(more)
+        tested, links = tested.union(pairs.select("a", "b")), links.union(more.select("a", "b"))
+        joined = more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
 
     # Rows of one class, or of one identifier, belong together without a comparison.
     labelled = described.join(classes, "digest", "left")
