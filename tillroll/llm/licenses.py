@@ -83,8 +83,10 @@ def scan_licences(files: DataFrame) -> DataFrame:
     folders = files.where("path is not null").select(_folder(F.col("path")).alias("folder")).distinct()
     parts = F.split("folder", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))
-    nearest = (folders.select("folder", F.explode(F.array_distinct(above)).alias("above")).join(covers, "above")
-               .groupBy("folder").agg(F.max_by("from", F.length("above")).alias("from")))
+    # Written, so that Spark can split the files of a very large folder in the last join.
+    nearest = materialise(
+        folders.select("folder", F.explode(F.array_distinct(above)).alias("above")).join(covers, "above")
+        .groupBy("folder").agg(F.max_by("from", F.length("above")).alias("from")), "nearest-licences")
     named = files.select("path", _folder(F.col("path")).alias("folder"))
     return named.join(own, "path", "left").join(nearest, "folder", "left").select(
         "path", F.coalesce("own.licence", "from.own.licence").alias("licence"),
