@@ -51,9 +51,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     while not jumps[-1].isEmpty():
         above = state.select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"),
                              F.col("score").alias("more"), F.col("depth").alias("further"))
-        state = materialise(state.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "node", F.col("next").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")), "replies")
+        # Messages that have reached their root stay as they are.
+        moved = state.where("up is not null").join(above, ["conv_id", "up"]).select(
+            "conv_id", "node", F.col("next").alias("up"), (F.col("score") + F.col("more")).alias("score"),
+            (F.col("depth") + F.col("further")).alias("depth"))
+        state = materialise(state.where("up is null").unionByName(moved), "replies")
         jumps.append(state.select("conv_id", "node", "up").where("up is not null"))
     answered = jumps[0].select("conv_id", F.col("up").alias("node")).distinct()
     rank = Window.partitionBy("conv_id").orderBy(F.desc(F.col("score") / F.col("depth")), F.desc("depth"), "node")
