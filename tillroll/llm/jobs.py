@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_duplicates, hidden_markov, near_duplicates, packing, piece_lattice, token_blocks, toxicity, vector_search
+from tillroll.llm import exact_duplicates, hidden_markov, near_duplicates, packing, piece_lattice, token_alignment, token_blocks, toxicity, vector_search
 from tillroll.session import fresh_folder
 from tillroll.sources.tables import read_table
 
@@ -69,3 +69,9 @@ def sentence_piece_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of all documents."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return piece_lattice.encode_documents(read_table(spark, folder, "documents"), model)
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of both tokenizer files lie on each document."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file(), pieces)
