@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact_duplicates, hidden_markov, near_duplicates, packing, piece_lattice, token_alignment, token_blocks, toxicity, vector_search
+from tillroll.llm import exact_duplicates, hidden_markov, near_duplicates, packing, piece_lattice, repeated_passages, token_alignment, token_blocks, toxicity, vector_search
 from tillroll.session import fresh_folder
 from tillroll.sources.tables import read_table
 
@@ -75,3 +75,8 @@ def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of both tokenizer files lie on each document."""
     pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return token_alignment.align_tokenizers(read_table(spark, folder, "documents"), tokenizer_file(), pieces)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without passages that an earlier one holds."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, folder, "documents"))
