@@ -88,24 +88,29 @@ def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return ((keys >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
 
 
+def pack(ids: list[int | None] | np.ndarray, texts: list[str] | list[bytes]) -> bytes:
+    """Identifiers and texts as one compressed value."""
+    table, sink = pa.table({"id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.large_binary())}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_table(table)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack(packed: bytes | pa.Buffer) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all().combine_chunks()
+
+
 class Chunk:
     """Some documents with their segments."""
 
     def __init__(self, packed: bytes) -> None:
-        table = pa.ipc.open_stream(packed).read_all().combine_chunks()
+        table = unpack(packed)
         self.ids = table.column("id")
         self.order = self.ids.fill_null(int(_LAST)).to_numpy()
         texts = table.column("text").combine_chunks()
         self.offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[:len(texts) + 1]
         self.data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[:self.offsets[-1]]
 
-    @staticmethod
-    def pack(ids: list[int | None], texts: list[str]) -> bytes:
-        table, sink = pa.table({"id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.large_string())}), pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-            out.write_table(table)
-        return sink.getvalue().to_pybytes()
-
     def requested(self, answers: list[dict], buckets: int) -> tuple[np.ndarray, ...]:
         """The distinct segments to look up, and where they occur.
 
@@ -142,7 +147,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     chunk, ids, texts, size = TaskContext.get().partitionId() << 32, [], [], 0
 
     def row() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int64()), "packed": pa.array([Chunk.pack(ids, texts)], pa.binary())})
+        return pa.RecordBatch.from_pydict({"chunk": pa.array([chunk], pa.int64()), "packed": pa.array([pack(ids, texts)], pa.binary())})
 
     for batch in batches:
         for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
@@ -300,20 +305,23 @@ def _ask_segments(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                bucket, texts, first, *_ = Chunk(row["packed"]).requested(row["answers"], buckets)
-                for b, i, j in _by_bucket(bucket):
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([b]), pa.array([row["chunk"]], pa.int64()), pa.array([texts[i:j]], pa.list_(pa.binary())),
-                         pa.array([first[i:j].tolist()], pa.list_(pa.int64()))], names=["bucket", "chunk", "texts", "owners"])
+                bucket, texts, first, *_ = Chunk(row["packed"]).requested(row["answers"] or [], buckets)
+                asked = [(b, row["chunk"], pack(first[i:j], texts[i:j])) for b, i, j in _by_bucket(bucket)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[k] for r in asked], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
+                    names=["bucket", "chunk", "packed"])
     return run
 
 
 def _search(asked: pa.Table) -> pa.Table:
     """For each chunk, the first document of every window of its segments, as runs of equal ones."""
-    parts, numbers = asked.column("texts").to_pylist(), {}
-    asked_for = [np.array([numbers.setdefault(t, len(numbers)) for t in part]) for part in parts]
+    asked_for, claims, numbers = [], [], {}
+    for packed in asked.column("packed"):
+        part = unpack(packed.as_buffer())
+        asked_for.append(np.array([numbers.setdefault(t, len(numbers)) for t in part.column("text").to_pylist()]))
+        claims.append(part.column("id").to_numpy())
     owners = np.full(len(numbers), _LAST)
-    np.minimum.at(owners, np.concatenate(asked_for), np.concatenate([c.as_py() for c in asked.column("owners")]))
+    np.minimum.at(owners, np.concatenate(asked_for), np.concatenate(claims))
     index = RunLengthIndex(list(numbers), owners)
     found, begins = index.first_owners()
     windows = index.lengths - WINDOW + 1
@@ -378,13 +386,12 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     """
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     chunks = materialise(texts.mapInArrow(_chunks, "chunk bigint, packed binary"), "chunks")
-    buckets = max(1, min(chunks.count(), 1 << 24))
+    buckets = max(1, min(2 * chunks.count(), 1 << 24))
     judged = (chunks.mapInArrow(_ask_anchors(buckets), "bucket bigint, chunk bigint, keys binary, several binary")
               .groupBy("bucket").applyInArrow(_judge_anchors, "bucket bigint, chunk bigint, states binary"))
     answers = materialise(judged.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "states")).alias("answers")), "anchors")
     known = chunks.join(answers, "chunk", "left")
-    found = (known.where("answers is not null")
-             .mapInArrow(_ask_segments(buckets), "bucket bigint, chunk bigint, texts array<binary>, owners array<bigint>")
+    found = (known.mapInArrow(_ask_segments(buckets), "bucket bigint, chunk bigint, packed binary")
              .groupBy("bucket").applyInArrow(_search, "bucket bigint, chunk bigint, sizes binary, firsts binary")
              .groupBy("chunk").agg(F.collect_list(F.struct("bucket", "sizes", "firsts")).alias("found")))
     return (known.join(found, "chunk", "left").mapInArrow(_remove(buckets), _RESULT)
