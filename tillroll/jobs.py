@@ -21,7 +21,7 @@ from tillroll.sources.tables import (
     read_warehouse,
     table_path,
 )
-from tillroll.streaming import decode, members, monitor
+from tillroll.streaming import decode, live_reports, members, monitor
 from tillroll.streaming import loader as stream_loader
 
 
@@ -353,7 +353,16 @@ def stream_load_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """
     root = fresh_folder(spark, "stream-warehouse")
     stream = message_sources.message_table_stream(spark, table_path(folder, "feed_messages"))
-    query = stream_loader.start_stream_load(stream, root, root + "/_checkpoint",
-                                            available_now=True)
-    query.awaitTermination()
+    stream_loader.start_stream_load(stream, root, available_now=True).awaitTermination()
     return stream_loader.stream_table_counts(spark, root)
+
+
+def stream_refresh_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the message log into a new warehouse whose report tables follow every batch.
+
+    Returns the number of rows and the revenue of each report at the end.
+    """
+    root = fresh_folder(spark, "stream-warehouse")
+    stream = message_sources.message_table_stream(spark, table_path(folder, "feed_messages"))
+    stream_loader.start_stream_load(stream, root, available_now=True, with_reports=True).awaitTermination()
+    return live_reports.report_summary(stream_loader.stream_store(spark, root))

@@ -240,7 +240,7 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
     spark = staging.sparkSession
     store = warehouse_store(spark, root)
     state = store.state()
-    old = {name: store.table(name, state.visible) for name in schema.WAREHOUSE_TABLES}
+    old = {name: store.table(name, state) for name in schema.WAREHOUSE_TABLES}
     marks = state.high_water
     # The largest key per generated-key table: recorded at commit, else found by one scan.
     starts = {t: marks[t] if t in marks else max_key(old[t], key)
@@ -281,12 +281,6 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
         store.commit(load, added, {t: starts[t] + added[t] for t in GENERATED_KEYS})
     finally:
         typed.unpersist()
-    before = {name: 0 for name in schema.WAREHOUSE_TABLES}
-    for r in store.log().where(F.col("load_id").isin(state.visible)).select("tables").collect():
-        for name, n in (r["tables"] or {}).items():
-            before[name] = before.get(name, 0) + int(n)
-    if not state.visible or any(n == 0 for n in before.values()):
-        before = {name: old[name].count() for name in schema.WAREHOUSE_TABLES}
-    rows = [(name, int(added[name]), int(before[name] + added[name]))
+    rows = [(name, int(added[name]), state.rows(name) + int(added[name]))
             for name in schema.WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, added_rows bigint, total_rows bigint")
