@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import quality
-from tillroll.plans import profiles, reports, warehouse
+from tillroll.plans import behaviour, demand, profiles, reports, warehouse
 from tillroll.session import checkpoint_dir, fresh_folder
 from tillroll.sources import messages as message_sources
 from tillroll.sources.tables import (
@@ -247,6 +247,28 @@ def vendors_by_country_report(spark: SparkSession, folder: str) -> DataFrame:
                                                   "dim_supplier"))
 
 
+# ------------------------------------------------------------------ behaviour
+
+def items_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that customers buy on the same day, and how much more often than chance."""
+    return behaviour.items_bought_together(read_table(spark, folder, "fact_sales"))
+
+
+def buyer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers who come back, by month of first purchase."""
+    return behaviour.buyer_retention(*_wh(spark, folder, "fact_sales", "dim_date"))
+
+
+def build_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of customer attributes with the period of each."""
+    return behaviour.build_customer_history(read_staging(spark, folder))
+
+
+def forecast_product_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected sales of every product in the next three months, and in the last three as a test."""
+    return demand.forecast_product_demand(*_wh(spark, folder, "fact_sales", "dim_date"))
+
+
 # ------------------------------------------------------------------ stream
 
 def _admitted(spark: SparkSession, folder: str) -> DataFrame:
