@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll import schema
 from tillroll.operators import quality
 from tillroll.plans import behaviour, demand, profiles, reports, warehouse
 from tillroll.session import checkpoint_dir, fresh_folder
@@ -296,25 +297,26 @@ def stream_counters(spark: SparkSession, folder: str) -> DataFrame:
     return decode.counters(_admitted(spark, folder))
 
 
-def _accepted(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted messages; the admitted log is written once because members number it in several passes.
+def _accepted(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """The given columns of accepted messages, written once because members number them in several passes.
 
     Writing before the filter keeps the filter from being pushed into the cleaning expressions.
     """
     checkpoint_dir(spark)
-    return _admitted(spark, folder).checkpoint().where("accepted")
+    admitted = _admitted(spark, folder).select(*decode.ARRIVAL_COLUMNS, "accepted", *columns)
+    return admitted.checkpoint().where("accepted")
 
 
 def stream_dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
     """Suppliers the streaming load creates from the message log."""
     empty = members.empty_warehouse(spark)
-    return members.new_suppliers(_accepted(spark, folder), empty["dim_supplier"])
+    return members.new_suppliers(_accepted(spark, folder, *schema.SUPPLIER_ATTRS), empty["dim_supplier"])
 
 
 def stream_dim_product(spark: SparkSession, folder: str) -> DataFrame:
     """Products the streaming load creates from the message log."""
     empty = members.empty_warehouse(spark)
-    accepted = _accepted(spark, folder)
+    accepted = _accepted(spark, folder, "sale_product_id", *schema.PRODUCT_ATTRS, *schema.SUPPLIER_ATTRS)
     suppliers = members.new_suppliers(accepted, empty["dim_supplier"])
     return members.new_products(accepted, empty["dim_product"], suppliers)
 
@@ -322,31 +324,32 @@ def stream_dim_product(spark: SparkSession, folder: str) -> DataFrame:
 def stream_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
     """Customers the streaming load creates from the message log."""
     empty = members.empty_warehouse(spark)
-    return members.new_customers(_accepted(spark, folder), empty["dim_customer"])
+    return members.new_customers(_accepted(spark, folder, "sale_customer_id", *schema.CUSTOMER_ATTRS), empty["dim_customer"])
 
 
 def stream_dim_seller(spark: SparkSession, folder: str) -> DataFrame:
     """Sellers the streaming load creates from the message log."""
     empty = members.empty_warehouse(spark)
-    return members.new_sellers(_accepted(spark, folder), empty["dim_seller"])
+    return members.new_sellers(_accepted(spark, folder, "sale_seller_id", *schema.SELLER_ATTRS), empty["dim_seller"])
 
 
 def stream_dim_store(spark: SparkSession, folder: str) -> DataFrame:
     """Stores the streaming load creates from the message log."""
     empty = members.empty_warehouse(spark)
-    return members.new_stores(_accepted(spark, folder), empty["dim_store"])
+    return members.new_stores(_accepted(spark, folder, *schema.STORE_ATTRS), empty["dim_store"])
 
 
 def stream_dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Dates the streaming load creates from the message log."""
     empty = members.empty_warehouse(spark)
-    return members.new_dates(_accepted(spark, folder), empty["dim_date"])
+    return members.new_dates(_accepted(spark, folder, "sale_date"), empty["dim_date"])
 
 
 def stream_fact_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Facts the streaming load appends from the message log."""
     empty = members.empty_warehouse(spark)
-    accepted = _accepted(spark, folder)
+    accepted = _accepted(spark, folder, "sale_customer_id", "sale_seller_id", "sale_product_id", "sale_date",
+                         "sale_quantity", "sale_total_price", *schema.STORE_ATTRS)
     stores = members.new_stores(accepted, empty["dim_store"])
     dates = members.new_dates(accepted, empty["dim_date"])
     return members.new_facts(accepted, empty["fact_sales"], stores, dates)
@@ -359,7 +362,8 @@ def late_sales_by_day(spark: SparkSession, folder: str) -> DataFrame:
     and inlining it into each aggregate input would repeat the whole cleaning per use.
     """
     checkpoint_dir(spark)
-    return monitor.late_sales_by_day(_admitted(spark, folder).checkpoint())
+    admitted = _admitted(spark, folder).select("received_at", "accepted", "sale_date", "sale_total_price")
+    return monitor.late_sales_by_day(admitted.checkpoint())
 
 
 def feed_redeliveries(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,12 +147,12 @@ def build_fact_sales(typed: DataFrame, stores: DataFrame, dates: DataFrame,
     recomputation sees the same positions.
     """
     rows = fact_rows(typed).withColumn("_tr_tie", F.monotonically_increasing_id())
-    numbered = dense_keys(rows, batch_arrival_order() + [F.col("_tr_tie").asc()], "sale_id",
-                          start=start)
-    with_store = lookup_key(numbered, stores, ["store_name", "store_city"], "store_id",
-                            blank_safe=merge_blank_city)
-    with_date = lookup_key(with_store, dates, ["full_date"], "date_id")
-    return with_date.select(*schema.FACT_COLUMNS)
+    rows = lookup_key(rows, stores, ["store_name", "store_city"], "store_id", blank_safe=merge_blank_city)
+    rows = lookup_key(rows, dates, ["full_date"], "date_id")
+    # Only keys and measures are sorted and numbered.
+    rows = rows.select("load_file", "load_line", "_tr_tie", *[c for c in schema.FACT_COLUMNS if c != "sale_id"])
+    numbered = dense_keys(rows, batch_arrival_order() + [F.col("_tr_tie").asc()], "sale_id", start=start)
+    return numbered.select(*schema.FACT_COLUMNS)
 
 
 # ------------------------------------------------------------------ loads
@@ -202,14 +202,10 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def load_warehouse_tolerant(staging: DataFrame, root: str) -> DataFrame:
     """Full load with tolerant typing; replaces any earlier load under ``root`` atomically.
 
-    The typed feed is cached once and read by all seven builders. Returns (table_name, row_count).
+    Every builder reads and types only the columns it needs. Returns (table_name, row_count).
     """
     spark = staging.sparkSession
-    typed = profiles.type_tolerant(staging).persist()
-    try:
-        counts = _load_all(warehouse_store(spark, root), typed, merge_blank_city=False)
-    finally:
-        typed.unpersist()
+    counts = _load_all(warehouse_store(spark, root), profiles.type_tolerant(staging), merge_blank_city=False)
     return _counts_frame(spark, counts)
 
 
@@ -221,11 +217,8 @@ def load_warehouse_strict(staging: DataFrame, root: str) -> DataFrame:
     city for store and supplier members.
     """
     spark = staging.sparkSession
-    typed = profiles.type_strict(staging, validate=True).persist()
-    try:
-        counts = _load_all(warehouse_store(spark, root), typed, merge_blank_city=True)
-    finally:
-        typed.unpersist()
+    typed = profiles.type_strict(staging, validate=True)
+    counts = _load_all(warehouse_store(spark, root), typed, merge_blank_city=True)
     return _counts_frame(spark, counts)
 
 
@@ -245,42 +238,40 @@ def load_warehouse_incremental(staging: DataFrame, root: str) -> DataFrame:
     # The largest key per generated-key table: recorded at commit, else found by one scan.
     starts = {t: marks[t] if t in marks else max_key(old[t], key)
               for t, key in GENERATED_KEYS.items()}
-    typed = profiles.type_tolerant(staging).persist()
+    typed = profiles.type_tolerant(staging)
     load = store.begin(APPEND, state=state)
-    try:
-        def put(name, df):
-            store.write(load, name, df, SORT_KEYS[name])
-            return old[name].unionByName(store.table(name, [load.load_id]))
-
-        def new_named(table, name, city, attrs, key):
-            candidates = _named_candidates(typed, name, city, attrs, merge_blank_city=False)
-            fresh = insert_if_absent(old[table], candidates, [name, city])
-            return _number_named(fresh, name, city, attrs, key, False, start=starts[table])
-
-        suppliers = put("dim_supplier", new_named(
-            "dim_supplier", "supplier_name", "supplier_city", schema.SUPPLIER_ATTRS,
-            "supplier_id"))
-        put("dim_customer", insert_if_absent(old["dim_customer"], build_dim_customer(typed),
-                                             ["customer_id"]))
-        put("dim_seller", insert_if_absent(old["dim_seller"], build_dim_seller(typed),
-                                           ["seller_id"]))
-        product_candidates = insert_if_absent(
-            old["dim_product"],
-            _id_members(typed, "sale_product_id", "product_id",
-                        schema.PRODUCT_ATTRS + ["supplier_name", "supplier_city"]),
-            ["product_id"],
-        )
-        put("dim_product", lookup_key(product_candidates, suppliers,
-                                      ["supplier_name", "supplier_city"], "supplier_id"))
-        stores = put("dim_store", new_named(
-            "dim_store", "store_name", "store_city", schema.STORE_ATTRS, "store_id"))
-        new_dates = insert_if_absent(old["dim_date"], observed_dates(typed), ["full_date"])
-        dates = put("dim_date", number_dates(new_dates, start=starts["dim_date"]))
-        put("fact_sales", build_fact_sales(typed, stores, dates, start=starts["fact_sales"]))
-        added = store.written_rows(load, schema.WAREHOUSE_TABLES)
-        store.commit(load, added, {t: starts[t] + added[t] for t in GENERATED_KEYS})
-    finally:
-        typed.unpersist()
+
+    def put(name, df):
+        store.write(load, name, df, SORT_KEYS[name])
+        return old[name].unionByName(store.table(name, [load.load_id]))
+
+    def new_named(table, name, city, attrs, key):
+        candidates = _named_candidates(typed, name, city, attrs, merge_blank_city=False)
+        fresh = insert_if_absent(old[table], candidates, [name, city])
+        return _number_named(fresh, name, city, attrs, key, False, start=starts[table])
+
+    suppliers = put("dim_supplier", new_named(
+        "dim_supplier", "supplier_name", "supplier_city", schema.SUPPLIER_ATTRS,
+        "supplier_id"))
+    put("dim_customer", insert_if_absent(old["dim_customer"], build_dim_customer(typed),
+                                         ["customer_id"]))
+    put("dim_seller", insert_if_absent(old["dim_seller"], build_dim_seller(typed),
+                                       ["seller_id"]))
+    product_candidates = insert_if_absent(
+        old["dim_product"],
+        _id_members(typed, "sale_product_id", "product_id",
+                    schema.PRODUCT_ATTRS + ["supplier_name", "supplier_city"]),
+        ["product_id"],
+    )
+    put("dim_product", lookup_key(product_candidates, suppliers,
+                                  ["supplier_name", "supplier_city"], "supplier_id"))
+    stores = put("dim_store", new_named(
+        "dim_store", "store_name", "store_city", schema.STORE_ATTRS, "store_id"))
+    new_dates = insert_if_absent(old["dim_date"], observed_dates(typed), ["full_date"])
+    dates = put("dim_date", number_dates(new_dates, start=starts["dim_date"]))
+    put("fact_sales", build_fact_sales(typed, stores, dates, start=starts["fact_sales"]))
+    added = store.written_rows(load, schema.WAREHOUSE_TABLES)
+    store.commit(load, added, {t: starts[t] + added[t] for t in GENERATED_KEYS})
     rows = [(name, int(added[name]), state.rows(name) + int(added[name]))
             for name in schema.WAREHOUSE_TABLES]
     return spark.createDataFrame(rows, "table_name string, added_rows bigint, total_rows bigint")

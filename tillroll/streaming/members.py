@@ -112,21 +112,21 @@ def new_facts(accepted: DataFrame, existing: DataFrame, stores: DataFrame,
     ``stores`` and ``dates`` must include this batch's new members. ``start`` (the largest
     existing sale id) spares a scan of the fact table when the caller already knows it.
     """
-    facts = dense_keys(
-        accepted.select(*ARRIVAL_COLUMNS, "sale_customer_id", "sale_seller_id", "sale_product_id",
-                        "store_name", "store_city", "sale_date", "sale_quantity",
-                        "sale_total_price"),
-        arrival_order(), "sale_id", start=_start(existing, "sale_id", start))
+    facts = accepted.select(*ARRIVAL_COLUMNS, "sale_customer_id", "sale_seller_id", "sale_product_id",
+                            "store_name", "store_city", "sale_date", "sale_quantity", "sale_total_price")
     with_store = _lookup_null_safe(facts, stores, ["store_name", "store_city"], "store_id")
     with_date = with_store.join(
         dates.groupBy(F.col("full_date").alias("sale_date")).agg(F.min("date_id").alias("date_id")),
         "sale_date", "left")
-    return with_date.select(
-        "sale_id",
+    # Only keys and measures are sorted and numbered.
+    keyed = with_date.select(
+        *ARRIVAL_COLUMNS,
         F.col("sale_customer_id").alias("customer_id"),
         F.col("sale_seller_id").alias("seller_id"),
         F.col("sale_product_id").alias("product_id"),
         "store_id", "date_id", "sale_quantity", "sale_total_price")
+    return dense_keys(keyed, arrival_order(), "sale_id", start=_start(existing, "sale_id", start)).select(
+        "sale_id", *[c for c in keyed.columns if c not in ARRIVAL_COLUMNS])
 
 
 def _with(existing: DataFrame, new: DataFrame) -> DataFrame:
