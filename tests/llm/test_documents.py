@@ -29,7 +29,7 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LONG = " ".join(f"word{i}" for i in range(3000))
 # Made up for the test: null, empty, copies, odd white space, control strings and a repeated row.
 TEXTS = [(1, "One two three four five six."), (2, "one  TWO three\nfour five six."), (3, None), (4, ""), (5, " \t "),
-         (6, LONG), (7, LONG + " end"), (8, "Üben—ñandú 'tis 12's   \n\n x"), (9, "<|endoftext|> ### </turn>"),
+         (6, LONG), (7, LONG + " end"), (8, "Üben—ñandú 'tis 12's   \n\n x"), (9, "two  <|endoftext|> ### </turn>"),
          (10, "One two three four five six."), (10, "One two three four five six."), (11, "single")]
 
 
@@ -62,10 +62,17 @@ def test_near_duplicates(documents):
                                                             10: 1, 11: 11}
 
 
+def test_exact_copies_go_whatever_the_columns_are_called(spark):
+    rows = [(1, "a b", 1, 2), (2, "a  b", 1, 2), (3, "c", 1, 2), (3, "c", 1, 2), (3, "d", 1, 2), (None, "e", 1, 2)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, rows int")
+    kept = exact_duplicates.drop_exact_duplicates(table)
+    assert kept.columns == table.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, "e"), (1, "a b"), (3, "c"), (3, "d")]
+
+
 def test_byte_bpe_equals_the_library():
     texts = [t for _, t in TEXTS] + ["a \n b", "  lead", "trail  ", " ", "\n", "a  b", "x" * 500]
     library = Tokenizer.from_file(BPE)
-    library.encode_special_tokens = True
     encoder = byte_bpe.ByteBpe(BPE)
     for _ in range(2):  # the second time from memory
         got = [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)]

@@ -51,3 +51,32 @@ def test_licences_are_found_and_inherited(spark):
         "a/LICENSE": ("MIT", "notice", "a/LICENSE"), "a/b/c.py": ("MIT", "inherited", "a/LICENSE"),
         "a/b/d.py": ("Apache-2.0", "notice", "a/b/d.py"), "a/n/COPYING": ("GPL-3.0", "notice", "a/n/COPYING"),
         "a/n/m/e.py": ("GPL-3.0", "inherited", "a/n/COPYING"), "z/f.py": (None, None, None), None: (None, None, None)}
+
+
+def test_related_licences_are_told_apart(spark):
+    whole = {name: max((t for n, t in licenses.TEMPLATES if n == name), key=len) for name in ("BSD-2-Clause", "BSD-3-Clause")}
+    isc = "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted."
+    cases = {
+        "agpl/a.py": ("AGPL-3.0", "# Licensed under the GNU Affero General Public License, version 3"),
+        "lgpl/a.py": ("LGPL-3.0", "# This library is licensed under the GNU Lesser General Public License, version 3"),
+        "gpl2/a.py": ("GPL-2.0", "# This work is licensed under the GNU General Public License, version 2"),
+        "title/COPYING": ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991"),
+        "two/LICENSE": ("BSD-2-Clause", "Copyright 2020 A. Person\n\n" + whole["BSD-2-Clause"]),
+        "three/LICENSE": ("BSD-3-Clause", "Copyright 2020 A. Person\n\n" + whole["BSD-3-Clause"]),
+        "cc/README": ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."), "cc/b": ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+        "isc/LICENSE": ("ISC", isc), "none/a": (None, "We talked about a driving licence."),
+    }
+    files = spark.createDataFrame([(path, text) for path, (_, text) in cases.items()], "path string, text string")
+    found = {r.path: r.licence for r in licenses.scan_licences(files).collect()}
+    assert found == {path: licence for path, (licence, _) in cases.items()}
+
+
+def test_large_components_take_part(spark):
+    table = spark.createDataFrame([(1, [200000.0, 1.0]), (2, [1.0, 1.0]), (3, [1e12, -1e12]), (4, [0.5, 2.0])], "vec_id bigint, e array<double>")
+    vectors = vector_search.quantised(table, "vec_id", "e", 256)
+    rows = {r.vec_id: r.v for r in vectors.collect()}
+    assert len(rows) == 4
+    largest = (1 << 63) - 1
+    for r in vector_search.top_k_inner_product(vectors, vectors, 3).collect():
+        exact = sum(a * b for a, b in zip(rows[r.query_id], rows[r.vec_id], strict=True))
+        assert r.score == max(-largest - 1, min(largest, exact))

@@ -20,11 +20,15 @@ _CUT = re.compile(r" (?=\S)")
 
 
 class ByteBpe:
-    """Encodes texts exactly as the library does, without special tokens."""
+    """Encodes texts exactly as the library does by default, without adding special tokens.
+
+    The string of a special token inside a text thus becomes that token.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # in a text they are ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")
         vocabulary = self.tokenizer.get_vocab()
         self.pieces = [""] * (max(vocabulary.values()) + 1)
         for piece, i in vocabulary.items():
@@ -49,7 +53,8 @@ class ByteBpe:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        cut = [_CUT.split(t) if t else [""] for t in texts]
+        # A special token ends the text before it, which changes how white space there is split.
+        cut = [[t or ""] if not t or self.special.search(t) else _CUT.split(t) for t in texts]
         heads = [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(
             [c[0] for c in cut], add_special_tokens=False)]
         get, found, missing = self.known.get, [], set()

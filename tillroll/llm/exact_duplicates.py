@@ -64,18 +64,21 @@ def drop_exact_duplicates(documents: DataFrame, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` that stay, with all their columns, one for each distinct text."""
     groups = materialise(exact_duplicate_groups(documents, id_column, text_column), "groups")
-    ids = materialise(groups.groupBy(F.col(id_column).alias("_id"))
+    # Names that no column of ``documents`` has, however it names its own.
+    key, digest = (f"_{name}_{'_'.join(documents.columns)}" for name in ("key", "digest"))
+    ids = materialise(groups.groupBy(F.col(id_column).alias(key))
                       .agg(F.count("*").alias("rows"), F.count_if("kept").alias("stay")), "ids")
-    plain = ids.where("rows = 1 and stay = 1 and _id is not null").select("_id")
-    kept = documents.join(plain, documents[id_column] == F.col("_id"), "left_semi")
-    repeated = ids.where("stay > 0 and (rows > 1 or _id is null)").select("_id")
+    plain = ids.where((F.col("rows") == 1) & (F.col("stay") == 1) & F.col(key).isNotNull()).select(key)
+    kept = documents.join(plain, documents[id_column] == F.col(key), "left_semi")
+    repeated = ids.where((F.col("stay") > 0) & ((F.col("rows") > 1) | F.col(key).isNull())).select(key)
     if repeated.isEmpty():
         return kept
     # Rows that share an identifier are told apart by their text.
-    stay = (groups.where("kept").select(F.col(id_column).alias("_id"), F.col("text_sha256").alias("_sha"))
-            .join(repeated.withColumnRenamed("_id", "_r"), F.col("_id").eqNullSafe(F.col("_r")), "left_semi"))
-    rows = documents.join(repeated, documents[id_column].eqNullSafe(F.col("_id")), "left_semi").withColumn(
-        "_text_sha", F.sha2(normalised(F.col(text_column)), 256))
-    rows = rows.join(stay, rows[id_column].eqNullSafe(F.col("_id")) & (F.col("_text_sha") == F.col("_sha")),
-                     "left_semi").dropDuplicates([id_column, "_text_sha"]).drop("_text_sha")
+    stay = (groups.where("kept").select(F.col(id_column).alias("id"), F.col("text_sha256").alias("sha"))
+            .join(repeated, F.col("id").eqNullSafe(F.col(key)), "left_semi"))
+    rows = documents.join(repeated, documents[id_column].eqNullSafe(F.col(key)), "left_semi").withColumn(
+        digest, F.sha2(normalised(F.col(text_column)), 256))
+    stay = stay.select(F.col("id").alias(key), F.col("sha").alias(digest + "_"))
+    rows = rows.join(stay, rows[id_column].eqNullSafe(F.col(key)) & (F.col(digest) == F.col(digest + "_")),
+                     "left_semi").dropDuplicates([id_column, digest]).drop(digest)
     return kept.unionByName(rows)

@@ -19,37 +19,41 @@ from pyspark.sql.window import Window
 from tillroll.llm.scratch import materialise
 
 SHARD_ROWS, QUERY_ROWS, STEP_ROWS = 16_384, 1_024, 1_024
-#: Largest scaled component, so that sums over thousands of dimensions fit 64 bits.
-LARGEST = 1 << 25
 
 
 def quantised(vectors: DataFrame, id_column: str, vector_column: str, scale: int) -> DataFrame:
     """(vec_id, v): each component x as floor(scale * x).
 
     Left out are rows without an identifier, null vectors, and vectors that hold a null or
-    non-finite component, or one beyond ``LARGEST`` after scaling.
+    non-finite component. Scaled components beyond 64 bits count as the largest such integer.
     """
     scaled = F.transform(F.col(vector_column), lambda x: F.floor(F.lit(scale) * x.cast("double")))
-    fits = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x)
-                    & (F.abs(F.lit(scale) * x.cast("double")) <= LARGEST))
+    fits = F.forall(F.col(vector_column), lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return (vectors.where(F.col(id_column).isNotNull() & F.col(vector_column).isNotNull() & fits)
             .select(F.col(id_column).cast("bigint").alias("vec_id"), scaled.alias("v")))
 
 
 def _best(query: np.ndarray, score: np.ndarray, row_id: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The first k entries of each query by falling score, then identifier."""
-    order = np.lexsort((row_id, -score, query))
+    falling = -score if score.dtype != object else -np.unique(score, return_inverse=True)[1]
+    order = np.lexsort((row_id, falling, query))
     query, score, row_id = query[order], score[order], row_id[order]
     begins = np.searchsorted(query, query)
     top = np.arange(len(query)) - begins < k
     return query[top], score[top], row_id[top]
 
 
+def _largest(values: np.ndarray) -> int:
+    """The largest absolute value, also of the smallest 64-bit integer."""
+    return max(int(values.max(initial=0)), -int(values.min(initial=0)))
+
+
 def max_score(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
               k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Exact top k of a shard: (query number, score, vector's identifier), best first."""
-    most = int(np.abs(vectors).max(initial=0)) * int(np.abs(queries).max(initial=0)) * vectors.shape[1]
-    kind = np.float64 if most < 1 << 53 else np.int64  # floats multiply faster and are exact here
+    most = _largest(vectors) * _largest(queries) * vectors.shape[1]
+    # Floats multiply fastest and are exact for small sums; Python's integers are exact for any.
+    kind = np.float64 if most < 1 << 53 else np.int64 if most < 1 << 62 else object
     vectors, queries = vectors.astype(kind), queries.astype(kind)
     bounds = np.where(queries > 0, queries * vectors.max(axis=0, initial=0),
                       queries * vectors.min(axis=0, initial=0))
@@ -75,6 +79,14 @@ def max_score(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queri
     return found
 
 
+def _fitted(score: np.ndarray) -> np.ndarray:
+    """Scores as 64-bit integers; larger ones become the largest."""
+    if score.dtype == object:
+        ends = np.iinfo(np.int64)
+        score = np.array([min(max(int(s), ends.min), ends.max) for s in score], dtype=np.int64)
+    return score.astype(np.int64)
+
+
 def _matrix(table: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
     table = table.combine_chunks()
     ids = table.column("vec_id").to_numpy()
@@ -103,7 +115,7 @@ def top_k_inner_product(vectors: DataFrame, queries: DataFrame, k: int) -> DataF
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         (ids, rows), (query_ids, wanted) = _matrix(left, width), _matrix(right, width)
         query, score, row_id = max_score(ids, rows, query_ids, wanted, k)
-        return pa.table({"query_id": query_ids[query], "vec_id": row_id, "score": score.astype(np.int64)})
+        return pa.table({"query_id": query_ids[query], "vec_id": row_id, "score": _fitted(score)})
 
     best = (dealt(vectors, "shard", shards, "block", blocks).groupBy("shard", "block")
             .cogroup(dealt(queries, "block", blocks, "shard", shards).groupBy("shard", "block"))
