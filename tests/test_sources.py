@@ -10,7 +10,7 @@ import pytest
 from tests.conftest import rows_of
 from tests.feeds import feed
 from tillroll import schema
-from tillroll.sources.csv_feed import stage_csv
+from tillroll.sources.csv_feed import stage_csv, stage_split_csv
 from tillroll.sources.messages import feed_messages
 
 # Made-up rows with the awkward cases: quotes, commas, newlines, '' against NULL, non-ASCII text.
@@ -57,6 +57,31 @@ def test_csv_malformed_record_fails(spark, scratch):
         stage_csv(spark, os.path.join(scratch, "*.csv")).collect()
 
 
+def test_a_file_read_in_many_blocks_gives_the_same_records(spark, scratch):
+    texts = ['two\nlines', 'a "quoted\n\n" word,\n', "plain", "", None, '"', "\n", "crlf\r\nkept"]
+    rows = [{"product_description": texts[i % len(texts)], "id": str(i), "_line": i + 2} for i in range(200)]
+    staged = feed(spark, rows)
+    write_csv(scratch, [r.asDict() for r in staged.collect()])
+    pattern, setting = os.path.join(scratch, "*.csv"), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "3000")
+    try:
+        back = stage_split_csv(spark, pattern)
+        assert spark.read.text(pattern).rdd.getNumPartitions() > 10
+        assert back.columns == schema.STAGING_SCHEMA.fieldNames()
+        assert rows_of(back) == rows_of(staged)
+    finally:
+        spark.conf.set(setting, before)
+    assert rows_of(stage_csv(spark, pattern)) == rows_of(staged)
+
+
+def test_a_quote_that_never_closes_fails(spark, scratch):
+    with open(os.path.join(scratch, "MOCK_DATA.csv"), "w") as f:
+        f.write(",".join(schema.STAGING_COLUMNS) + "\n" + '"unterminated,1,2\n')
+    with pytest.raises(Exception):
+        stage_split_csv(spark, os.path.join(scratch, "*.csv")).collect()
+
+
 def test_csv_no_file_fails(spark, scratch):
     with pytest.raises(Exception):
         stage_csv(spark, os.path.join(scratch, "nothing-*.csv")).collect()
