@@ -172,7 +172,8 @@ def _ask_anchors(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, packed in zip(batch.column("chunk").to_pylist(), batch.column("packed"), strict=True):
-                _, _, document, key = segments(*(lambda c: (c.data, c.offsets))(Chunk(packed.as_buffer())))
+                texts = Chunk(packed.as_buffer())
+                _, _, document, key = segments(texts.data, texts.offsets)
                 order = np.argsort(key, kind="stable")
                 key, document = key[order], document[order]
                 first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
@@ -344,7 +345,7 @@ def _remove(buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                chunk, steps = Chunk(row["packed"]), None
+                chunk = Chunk(row["packed"])
                 steps = np.zeros(len(chunk.data) + 1, dtype=np.int64)
                 if row["found"]:
                     *_, start, count, document, number = chunk.requested(row["answers"], buckets)

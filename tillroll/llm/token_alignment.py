@@ -90,7 +90,7 @@ class Alignment:
 
     def __init__(self, both: TwoTokenizers, pieces: list[str]) -> None:
         self.lossless = np.ones(len(pieces), dtype=bool)
-        order, a, b, sizes = [], [], [], []
+        order, a, b = [], [], []
         odd = [i for i, p in enumerate(pieces) if _ODD.search(p)]
         single = set(odd)
         plain = [i for i in range(len(pieces)) if i not in single]
