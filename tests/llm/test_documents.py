@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import defaultdict
@@ -62,6 +63,30 @@ def test_near_duplicates(documents):
                                                             10: 1, 11: 11}
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_no_link_of_a_large_family_is_lost(spark, seed):
+    # Made-up texts that all resemble one another, most of them just below the limit.
+    rng = random.Random(seed)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts = {}
+    for i in range(300):
+        words = list(base)
+        for at in rng.sample(range(400), 13):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts[i] = words
+    sets = {i: {tuple(w[j:j + 2]) for j in range(len(w) - 1)} for i, w in texts.items()}
+    into = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and into[a] != into[b]:
+                low, high = sorted((into[a], into[b]))
+                into = {i: low if c == high else c for i, c in into.items()}
+    assert 1 < len(set(into.values())) < 300
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id bigint, text string")
+    rows = near_duplicates.near_duplicate_classes(table, shingle_words=2).collect()
+    assert {r.doc_id: r.component_id for r in rows} == into
+
+
 def test_exact_copies_go_whatever_the_columns_are_called(spark):
     rows = [(1, "a b", 1, 2), (2, "a  b", 1, 2), (3, "c", 1, 2), (3, "c", 1, 2), (3, "d", 1, 2), (None, "e", 1, 2)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, rows int")

@@ -7,20 +7,25 @@ order of its own (optimal densification), so equal sets stay equal and bins stay
 Documents with the same shingle set are one class, represented by its smallest identifier. Classes
 that share a band meet in a bucket. Each bucket links its smallest member to the others, a star,
 instead of emitting all pairs; confirmed links form components. Buckets that still hold several
-components are searched again, each around another centre, until a turn finds no further link. A
-turn thus compares each member of a bucket once, however large the bucket is.
-
-With 42 bands of 6 bins, two documents of similarity 0.8 share no band with probability 3e-6.
+components are searched on around further centres. A centre meets every member of another component
+and then leaves its bucket, and each turn takes more centres than the last, until every bucket holds
+one component or nothing. So a link between members of one bucket is found whatever else lies there.
+A large bucket is split over tasks, and only pairs whose sketches (four bits of each bin) are close
+enough have their texts compared.
+
+With 42 bands of 6 bins, two documents of similarity 0.8 share no band with probability 3e-6. The
+sketches of such documents differ too much, by six standard deviations, with one still smaller.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -29,6 +34,12 @@ from tillroll.llm.words import blocks, mix, shingles, word_hashes
 
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
+#: Centres of a bucket in the first turn after the stars; each turn has this many times more.
+CENTRES = 16
+#: Members of a bucket that one task compares with its centres.
+SPLIT_ROWS = 1024
+#: A sketch has four planes of one bit for each bin, in words of 64 bits.
+PLANES, WORDS = 4, -(-BINS // 64)
 _rng = np.random.default_rng(77)
 #: _ORDER[i, j]: how late bin i turns to bin j when it is empty.
 _ORDER = np.argsort(_rng.random((BINS, BINS)), axis=1).astype(np.uint8)
@@ -50,24 +61,43 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
+def sketch(smallest: np.ndarray) -> np.ndarray:
+    """The low four bits of each bin of a signature, one plane of bits after another."""
+    bits = np.zeros((PLANES, WORDS * 64), dtype=np.uint8)
+    bits[:, :BINS] = smallest >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64).ravel()
+
+
+def _differing_bins(one: str, other: str) -> Column:
+    """The number of bins in which two sketches differ."""
+    def word(at: int) -> Column:
+        planes = [F.col(one)[p * WORDS + at].bitwiseXOR(F.col(other)[p * WORDS + at]) for p in range(PLANES)]
+        return F.bit_count(reduce(Column.bitwiseOR, planes))
+    return reduce(Column.__add__, map(word, range(WORDS)))
+
+
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, bands = [], [], []
+            counts, digests, bands, sketches = [], [], [], []
             for _, _, data, offsets in blocks(batch.column("text")):
                 for found in shingles(*word_hashes(data, offsets), size):
                     counts.append(len(found))
                     digests.append(blake2b(found.tobytes(), digest_size=16).digest())
                     if len(found):
-                        rows = signature(found).reshape(BANDS, ROWS) * _ROW_FACTORS
+                        smallest = signature(found)
+                        rows = smallest.reshape(BANDS, ROWS) * _ROW_FACTORS
                         bands.append(mix(rows.sum(axis=1, dtype=np.uint64)).view(np.int64))
+                        sketches.append(sketch(smallest).tolist())
                     else:
                         bands.append(np.zeros(0, dtype=np.int64))
+                        sketches.append(None)
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(ends, np.concatenate([*bands, np.zeros(0, np.int64)]))],
-                names=["id", "n_shingles", "digest", "bands"])
+                 pa.ListArray.from_arrays(ends, np.concatenate([*bands, np.zeros(0, np.int64)])),
+                 pa.array(sketches, pa.list_(pa.int64()))],
+                names=["id", "n_shingles", "digest", "bands", "sketch"])
     return run
 
 
@@ -95,16 +125,43 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
 
 
 def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
-    """(band, id, n_shingles, component) of every bucket that still holds several components.
+    """The rows of ``members`` in buckets that still hold several components.
 
     ``links`` (a, b) joins components of ``members``.
     """
     merged = connected_components(links).withColumnRenamed("component", "into")
-    members = members.join(merged, F.col("component") == F.col("node"), "left").select(
-        "band", "id", "n_shingles", F.coalesce("into", "component").alias("component"))
-    mixed = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo <> hi").select("band"))
-    return materialise(members.join(mixed, "band"), "mixed-buckets")
+    members = (members.join(merged, F.col("component") == F.col("node"), "left")
+               .withColumn("component", F.coalesce("into", "component")).drop("node", "into"))
+    mixed = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                         F.count("*").alias("size"))
+             .where("lo <> hi").select("band", "size"))
+    return members.drop("size").join(mixed, "band")
+
+
+def _close_to_centres(members: DataFrame, centres: int, percent: int) -> DataFrame:
+    """Pairs of a bucket's first ``centres`` members with its others that may be similar enough.
+
+    ``members`` holds band, id, n_shingles, sketch, component, place and size (of its bucket).
+    Returns (a, b, component_a, component_b) with a < b, pairs of different components only.
+    """
+    parts = F.ceil(F.col("size") / SPLIT_ROWS)
+    rows = members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
+    stars = members.where(F.col("place") < centres).select(
+        "band", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"),
+        *(F.col(c).alias(f"centre_{c}") for c in ("id", "n_shingles", "sketch", "component")))
+    share = percent / 100
+    most = BINS * (1 - share) + 6 * (BINS * share * (1 - share)) ** 0.5
+    pairs = rows.join(stars, ["band", "part"]).where(
+        (F.col("component") != F.col("centre_component"))
+        & ((F.col("place") >= centres) | (F.col("centre_id") < F.col("id")))  # two centres meet once
+        # 100 * |A and B| >= percent * |A or B| needs sets whose sizes differ by no more than that.
+        & (100 * F.least("n_shingles", "centre_n_shingles") >= percent * F.greatest("n_shingles", "centre_n_shingles"))
+        & (_differing_bins("sketch", "centre_sketch") <= most))
+    own = F.struct("id", "component")
+    other = F.struct(F.col("centre_id").alias("id"), F.col("centre_component").alias("component"))
+    return (pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
+            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                    F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b")).distinct())
 
 
 def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
@@ -121,8 +178,8 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"),
                              F.col(text_column).cast("string").alias("text")).where("id is not null")
     described = materialise(texts.mapInArrow(
-        _describe(shingle_words), "id bigint, n_shingles bigint, digest binary, bands array<bigint>"),
-        "signatures")
+        _describe(shingle_words),
+        "id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"), "signatures")
     classes = materialise(described.where("n_shingles > 0").groupBy("digest")
                           .agg(F.min("id").alias("rep")), "classes")
     reps = classes.select(F.col("rep").alias("id")).distinct()
@@ -137,26 +194,20 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
     tested = materialise(buckets.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
                          .distinct(), "pairs")
     links = materialise(_linked(tested, texts, shingle_words, percent), "links")
-    members, joined, turn = buckets.withColumn("component", F.col("id")), links, 0
-    while turn == 0 or not joined.isEmpty():
-        turn += 1
-        members = _in_mixed_buckets(members, joined)
-        row = F.struct(F.xxhash64("id", "band", F.lit(turn)), "id", "n_shingles", "component")
-        centres = members.groupBy("band").agg(F.min(row).alias("centre"))
-        # 100 * |A and B| >= percent * |A or B| needs sets whose sizes differ by no more than that.
-        pairs = members.join(centres, "band").where(
-            (F.col("component") != F.col("centre.component"))
-            & (100 * F.least("n_shingles", "centre.n_shingles")
-               >= percent * F.greatest("n_shingles", "centre.n_shingles")))
-        own, other = F.struct("id", "component"), F.struct("centre.id", "centre.component")
-        pairs = materialise(
-            pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
-                    F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b"))
-            .distinct().join(tested, ["a", "b"], "left_anti"), "pairs")
+    members = _in_mixed_buckets(buckets.withColumn("component", F.col("id")), links)
+    # A member's place in its bucket is even over the bucket's size, so that about n have a place below n.
+    members = materialise(
+        members.join(described.select("id", "n_shingles", "sketch").distinct(), ["id", "n_shingles"])
+        .withColumn("place", F.pmod(F.xxhash64("id", "band"), F.lit(1 << 40)) / (1 << 40) * F.col("size")),
+        "mixed-buckets")
+    centres = CENTRES
+    while not members.isEmpty():
+        pairs = materialise(_close_to_centres(members, centres, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
         more = materialise(_linked(pairs, texts, shingle_words, percent), "links")
         tested, links = tested.union(pairs.select("a", "b")), links.union(more.select("a", "b"))
         joined = more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
+        members = materialise(_in_mixed_buckets(members.where(F.col("place") >= centres), joined), "mixed-buckets")
+        centres *= CENTRES
 
     # Rows of one class, or of one identifier, belong together without a comparison.
     labelled = described.join(classes, "digest", "left")
