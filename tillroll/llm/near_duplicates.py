@@ -19,6 +19,7 @@ sketches of such documents differ too much, by six standard deviations, with one
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from hashlib import blake2b
@@ -38,6 +39,8 @@ BINS = BANDS * ROWS
 CENTRES = 16
 #: Members of a bucket that one task compares with its centres.
 SPLIT_ROWS = 1024
+#: Texts on one side of a group whose pairs one call compares.
+GROUP_ROWS = 512
 #: A sketch has four planes of one bit for each bin, in words of 64 bits.
 PLANES, WORDS = 4, -(-BINS // 64)
 _rng = np.random.default_rng(77)
@@ -101,17 +104,21 @@ def _describe(size: int):
     return run
 
 
+def _similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:
+    """Whether two sets, given as sorted hashes, have ``percent`` % of their union in common."""
+    both = np.concatenate((left, right))
+    both.sort(kind="stable")  # merges the two runs
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return 100 * common >= percent * (len(both) - common)
+
+
 def _confirm(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
             sides = [(s for _, _, data, offsets in blocks(batch.column(c))
                       for s in shingles(*word_hashes(data, offsets), size))
                      for c in ("text_a", "text_b")]
-            for left, right in zip(*sides, strict=True):
-                both = np.sort(np.concatenate((left, right)))
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
+            keep = [_similar(left, right, percent) for left, right in zip(*sides, strict=True)]
             yield batch.drop_columns(["text_a", "text_b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
@@ -124,6 +131,35 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .mapInArrow(_confirm(size, percent), pairs.schema))
 
 
+def _linked_in_groups(pairs: DataFrame, texts: DataFrame, members: int, size: int, percent: int) -> DataFrame:
+    """Like ``_linked`` for pairs from crowded buckets: a text moves once for many pairs.
+
+    ``pairs`` also holds ``bucket`` (band, size), and ``members`` counts the rows of all buckets.
+    Small buckets share a group of some ``GROUP_ROWS`` texts; a large one is cut into squares of
+    that many texts a side.
+    """
+    sides = F.ceil(F.col("bucket.size") / GROUP_ROWS)
+    group = F.struct(F.pmod("bucket.band", F.lit(-(-members // GROUP_ROWS))).alias("bucket"),
+                     F.pmod(F.xxhash64("a"), sides).alias("a"), F.pmod(F.xxhash64("b"), sides).alias("b"))
+    columns = [c for c in pairs.columns if c != "bucket"]
+    pairs = pairs.select(group.alias("group"), *columns)
+    needed = pairs.select(F.col("group").alias("home"), F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
+
+    def compare(asked: pa.Table, found: pa.Table) -> pa.Table:
+        sets, keep = defaultdict(list), []
+        ids = iter(found.column("id").to_pylist())
+        for chunk in found.column("text").chunks:
+            for _, _, data, offsets in blocks(chunk):
+                for one in shingles(*word_hashes(data, offsets), size):
+                    sets[next(ids)].append(one)
+        for a, b in zip(asked.column("a").to_pylist(), asked.column("b").to_pylist(), strict=True):
+            keep.append(any(len(x) and len(y) and _similar(x, y, percent) for x in sets[a] for y in sets[b]))
+        return asked.select(columns).filter(pa.array(keep, pa.bool_()))
+
+    return (pairs.groupBy("group").cogroup(needed.groupBy("home"))
+            .applyInArrow(compare, pairs.select(columns).schema))
+
+
 def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
     """The rows of ``members`` in buckets that still hold several components.
 
@@ -142,7 +178,8 @@ def _close_to_centres(members: DataFrame, centres: int, percent: int) -> DataFra
     """Pairs of a bucket's first ``centres`` members with its others that may be similar enough.
 
     ``members`` holds band, id, n_shingles, sketch, component, place and size (of its bucket).
-    Returns (a, b, component_a, component_b) with a < b, pairs of different components only.
+    Returns (a, b, component_a, component_b, bucket) with a < b, pairs of different components only;
+    ``bucket`` is the band and size of one bucket that holds both.
     """
     parts = F.ceil(F.col("size") / SPLIT_ROWS)
     rows = members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
@@ -159,9 +196,10 @@ def _close_to_centres(members: DataFrame, centres: int, percent: int) -> DataFra
         & (_differing_bins("sketch", "centre_sketch") <= most))
     own = F.struct("id", "component")
     other = F.struct(F.col("centre_id").alias("id"), F.col("centre_component").alias("component"))
-    return (pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"))
-            .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
-                    F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b")).distinct())
+    return (pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"), "band", "size")
+            .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                     F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b"))
+            .agg(F.min(F.struct("band", "size")).alias("bucket")))
 
 
 def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
@@ -203,7 +241,7 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
     centres = CENTRES
     while not members.isEmpty():
         pairs = materialise(_close_to_centres(members, centres, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
-        more = materialise(_linked(pairs, texts, shingle_words, percent), "links")
+        more = materialise(_linked_in_groups(pairs, texts, members.count(), shingle_words, percent), "links")
         tested, links = tested.union(pairs.select("a", "b")), links.union(more.select("a", "b"))
         joined = more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
         members = materialise(_in_mixed_buckets(members.where(F.col("place") >= centres), joined), "mixed-buckets")
