@@ -13,7 +13,7 @@ QUERY_JOBS = [
     "type_tolerant_feed", "clean_stream_feed", "build_dim_supplier", "build_dim_customer",
     "build_dim_seller", "build_dim_product", "build_dim_store", "build_dim_date",
     "build_fact_sales", "publish_feed_messages", "check_unique_keys", "check_foreign_keys",
-    "check_domains_feed", "table_row_counts", "top10_items_report", "revenue_by_item_group",
+    "check_domains_feed", "profile_feed", "table_row_counts", "top10_items_report", "revenue_by_item_group",
     "item_quality_analysis", "top10_rated_items", "most_reviewed_items",
     "top5_products_by_revenue", "rating_extremes", "rating_sales_correlation",
     "top10_buyers_report", "avg_check_per_buyer", "buyers_by_country_report",

@@ -55,3 +55,15 @@ def test_unique_and_foreign_keys(spark):
             for r in quality.check_foreign_keys(wh).collect()}
     assert refs == {("fact_sales.customer_id", 3, 1), ("fact_sales.store_id", 2, 2),
                     ("dim_product.supplier_id", 9, 1)}
+
+
+def test_profile_counts_values_as_they_are(spark):
+    # Made-up names: copies, gaps, padding and two equally common values.
+    names = ["b", "b", "a", "a", " a", "a\n", "\t", "", None, "äöü"]
+    table = feed(spark, [{"store_name": n, "store_city": None} for n in names])
+    rows = {r.column_name: tuple(r)[1:] for r in quality.profile_columns(table).collect()}
+    assert len(rows) == 50
+    assert rows["store_name"] == (1, 1, 3, 7, "a", 2, 3)
+    assert rows["store_city"] == (10, 0, 0, 0, None, 0, None)
+    empty = quality.profile_columns(table.limit(0)).collect()
+    assert len(empty) == 50 and {tuple(r)[2:] for r in empty} == {(0, 0, 0, None, 0, None)}

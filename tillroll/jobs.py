@@ -128,6 +128,11 @@ def check_domains_feed(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_domains(read_staging(spark, folder))
 
 
+def profile_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps, padding, variety and the most common value of every column of the staged feed."""
+    return quality.profile_columns(read_staging(spark, folder))
+
+
 # ------------------------------------------------------------------ reports
 
 def _wh(spark, folder, *names):

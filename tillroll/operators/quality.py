@@ -124,3 +124,32 @@ def check_domains(staging: DataFrame) -> DataFrame:
         .select("load_file", "load_line", "v.column_name", "v.rule")
         .distinct()
     )
+
+
+def profile_columns(staging: DataFrame) -> DataFrame:
+    """One row for each text column of the feed: gaps, padding, variety and the most common value.
+
+    Values are taken as they are. Equal ones are counted before anything else, so a value that fills
+    a column costs one row after the map-side combine. The first of equally common values in binary
+    order is reported; a column without values has NULL for it and for ``longest``.
+    """
+    cells = F.explode(F.array(*(
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in schema.STAGING_COLUMNS)))
+    counted = (staging.select(cells.alias("cell")).groupBy("cell.column_name", "cell.value")
+               .agg(F.count("*").alias("rows")))
+    value, rows = F.col("value"), F.col("rows")
+
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, rows)), F.lit(0))
+
+    top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("falling"), "value")))
+    columns = staging.sparkSession.range(1).select(
+        F.explode(F.array(*map(F.lit, schema.STAGING_COLUMNS))).alias("column_name"))
+    return columns.join(counted, "column_name", "left").groupBy("column_name").agg(
+        rows_where(value.isNull()).alias("null_count"),
+        rows_where(value == "").alias("empty_count"),
+        rows_where(value.rlike(r"\A[\x09-\x0D\x20]|[\x09-\x0D\x20]\z")).alias("padded_count"),
+        F.count("value").alias("distinct_count"),
+        top["value"].alias("top_value"),
+        F.coalesce(-top["falling"], F.lit(0)).alias("top_count"),
+        F.max(F.length("value")).alias("longest"))
