@@ -7,6 +7,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pyarrow as pa
 
 from tillroll.llm import repeated_passages
 from tillroll.llm.repeated_passages import WINDOW, RunLengthIndex, remove_repeated_passages
@@ -80,3 +81,31 @@ def test_a_phrase_amid_many_different_texts(spark):
     assert max(kinds.values()) >= repeated_passages.COMMON  # so this case takes the way of common anchors
     table = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert Counter(map(tuple, remove_repeated_passages(table).collect())) == removed(rows)
+
+
+def test_only_repeated_windows_of_a_common_phrase_are_looked_up():
+    phrase = b"this phrase of forty bytes is everywhere"
+    texts = [b"%09d %s %09d and more" % (i * 7919 % 100003, phrase, i * 104729 % 99991) for i in range(1500)]
+    texts += [b"the very same text around " + phrase] * 2
+    chunk = repeated_passages.Chunk(repeated_passages.pack(list(range(len(texts))), texts))
+
+    def judged(key, document):
+        asked = pa.Table.from_batches(repeated_passages._ask(key, document, 0, 1, 1))
+        return repeated_passages._judge_anchors(asked).select(["bucket", "states"]).to_pylist()
+
+    _, _, document, key = repeated_passages.segments(chunk.data, chunk.offsets)
+    anchors = judged(key, document)
+    start, count, document, _, state = chunk.judged(anchors)
+    single, document, key = chunk.common_windows(start, count, document, state)
+    common = {chunk.data[i:i + WINDOW].tobytes() for i in single.tolist()}
+    _, asked, *_ = chunk.requested(anchors, judged(key, document), 1)
+    held = Counter(w for t in texts for w in set(windows(t)))
+    assert len(common) > 1500
+    assert common.intersection(asked) == {w for w in common if held[w] > 1} != set()
+
+
+def test_buckets_that_travel_together(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "SPREAD", 1)
+    rows = made_up_documents(random.Random(9))
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert Counter(map(tuple, remove_repeated_passages(table).collect())) == removed(rows)

@@ -1,7 +1,7 @@
 """Removes passages that an earlier document also holds, with a run-length index of shared text.
 
 A passage counts when ``WINDOW`` bytes in a row agree. Every window of that many bytes has an anchor:
-the smallest hash among its stretches of 16 bytes. Equal windows have equal anchors, and neighbouring
+the smallest hash among its stretches of 24 bytes. Equal windows have equal anchors, and neighbouring
 windows mostly share theirs, so a document falls into segments of windows with one anchor. Only
 segments whose anchor occurs in several documents can hold a repeated passage.
 
@@ -13,9 +13,12 @@ extends the match by one byte, and once it is long enough the run it has reached
 document with this passage.
 
 Texts travel in chunks of some megabytes. A chunk asks for each anchor and each distinct segment
-once, so a passage that very many documents share is a single entry for each chunk. An anchor with very
-many different surroundings, such as a common phrase, would overfill its bucket: its windows are dealt
-one by one, by their own bytes.
+once, so a passage that very many documents share is a single entry for each chunk. In a large corpus
+a chunk asks several neighbouring buckets with one row, so that rows do not become many and tiny.
+
+An anchor with very many different surroundings, such as the end of a common passage, would overfill
+its bucket: its windows are dealt one by one, by their own bytes. Most of them reach into text that
+occurs once, so their hashes are compared first, and only windows found again are sent.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +37,17 @@ from pyspark.sql import functions as F
 from tillroll.llm.scratch import materialise
 from tillroll.llm.words import mix
 
-WINDOW, ANCHOR = 50, 16
+WINDOW, ANCHOR = 50, 24
 CHUNK_BYTES, SLICE_BYTES = 4 << 20, 1 << 20
 LONGEST = WINDOW - ANCHOR + 1  # windows of one segment
 #: Surroundings are told apart by 7 bits; from this many different ones on, an anchor is a common one.
 COMMON = 120
+#: Neighbouring buckets travel together, up to this many, as long as ``SPREAD`` groups of them remain.
+TOGETHER, SPREAD = 16, 256
 _LAST = np.iinfo(np.int64).max  # documents without an identifier come last
 _ALONE, _SHARED, _COMMON = 0, 1, 2
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_KEY_BITS = np.uint64(0xFFFFFFFFFFFFFF80)  # without the surroundings
 
 
 def words_at_every_byte(data: np.ndarray) -> np.ndarray:
@@ -60,7 +68,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     found = []
     for at in range(0, len(data) - WINDOW + 1, SLICE_BYTES):
         words = words_at_every_byte(data[at:at + SLICE_BYTES + WINDOW - 1])
-        lowest = mix(words[:-8] * np.uint64(0x9E3779B97F4A7C15) + mix(words[8:]))
+        lowest = mix(words[:-16] * _FACTOR + mix(words[8:-8] * _FACTOR + words[16:]))
         reach, wanted = 1, WINDOW - ANCHOR + 1
         while reach < wanted:
             step = min(reach, wanted - reach)
@@ -78,7 +86,7 @@ def segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
         inside = starts + at + WINDOW <= offsets[document + 1]
         starts, counts, document = starts[inside], counts[inside], document[inside]
         around = mix(words[starts] + mix(words[starts + counts + WINDOW - 9])) >> np.uint64(57)
-        found.append((starts + at, counts, document, mix(lowest[starts]) & np.uint64(0xFFFFFFFFFFFFFF80) | around))
+        found.append((starts + at, counts, document, mix(lowest[starts]) & _KEY_BITS | around))
     if not found:
         return tuple(np.zeros(0, dtype=t) for t in (np.int64, np.int64, np.int64, np.uint64))
     return tuple(map(np.concatenate, zip(*found, strict=True)))
@@ -100,6 +108,14 @@ def unpack(packed: bytes | pa.Buffer) -> pa.Table:
     return pa.ipc.open_stream(packed).read_all().combine_chunks()
 
 
+def _states(key: np.ndarray, answers: list[dict]) -> np.ndarray:
+    """The state of each key, from the answers for the distinct ones."""
+    distinct, number = np.unique(key, return_inverse=True)
+    states = np.frombuffer(b"".join([a["states"] for a in sorted(answers, key=lambda a: a["bucket"])]), dtype=np.uint8)
+    assert len(states) == len(distinct)
+    return states[number]
+
+
 class Chunk:
     """Some documents with their segments."""
 
@@ -111,24 +127,38 @@ class Chunk:
         self.offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[:len(texts) + 1]
         self.data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[:self.offsets[-1]]
 
-    def requested(self, answers: list[dict], buckets: int) -> tuple[np.ndarray, ...]:
+    def judged(self, anchors: list[dict]) -> tuple[np.ndarray, ...]:
+        """(start, windows, document, key, state) of all segments."""
+        start, count, document, key = segments(self.data, self.offsets)
+        return start, count, document, key, _states(key, anchors)
+
+    def common_windows(self, start: np.ndarray, count: np.ndarray, document: np.ndarray,
+                       state: np.ndarray) -> tuple[np.ndarray, ...]:
+        """(start, document, key) of each window whose anchor is a common one; keys are hashes of all its bytes."""
+        common = state == _COMMON
+        start, count, document = start[common], count[common], document[common]
+        single = np.repeat(start, count) + np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        key = np.zeros(len(single), dtype=np.uint64)
+        if len(single):
+            words = words_at_every_byte(self.data)
+            for shift in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+                key = mix(key * _FACTOR + words[single + shift])
+        return single, np.repeat(document, count), key & _KEY_BITS
+
+    def requested(self, anchors: list[dict], windows: list[dict], buckets: int) -> tuple[np.ndarray, ...]:
         """The distinct segments to look up, and where they occur.
 
         Returns, sorted by bucket: bucket, bytes and smallest document of each distinct segment; then
         start, windows, document and number of the distinct segment of each occurrence.
         """
-        start, count, document, key = segments(self.data, self.offsets)
-        distinct, number = np.unique(key, return_inverse=True)
-        states = np.frombuffer(b"".join([a["states"] for a in sorted(answers, key=lambda a: a["bucket"])]), dtype=np.uint8)
-        assert len(states) == len(distinct)
-        state = states[number]
-        shared, common = state == _SHARED, state == _COMMON
-        single = np.repeat(start[common], count[common])
-        single += np.arange(len(single)) - np.repeat(np.cumsum(count[common]) - count[common], count[common])
+        start, count, document, key, state = self.judged(anchors)
+        single, owner, hashed = self.common_windows(start, count, document, state)
+        again = _states(hashed, windows) == _SHARED
+        shared = state == _SHARED
         bucket = bucket_of(key[shared], buckets).tolist()
-        document = np.concatenate((document[shared], np.repeat(document[common], count[common])))
-        start = np.concatenate((start[shared], single))
-        count = np.concatenate((count[shared], np.ones(len(single), dtype=np.int64)))
+        document = np.concatenate((document[shared], owner[again]))
+        start = np.concatenate((start[shared], single[again]))
+        count = np.concatenate((count[shared], np.ones(np.count_nonzero(again), dtype=np.int64)))
         data = self.data.tobytes()
         texts = [data[a:b] for a, b in zip(start.tolist(), (start + count + WINDOW - 1).tolist(), strict=True)]
         bucket += [zlib.crc32(t) % buckets for t in texts[len(bucket):]]
@@ -167,25 +197,42 @@ def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, int, int]]:
         yield int(bucket[a]), a, b
 
 
-def _ask_anchors(buckets: int):
-    """For each bucket, the chunk's distinct keys and whether several of its documents hold them."""
+def _ask(key: np.ndarray, document: np.ndarray, chunk: int, buckets: int, together: int) -> Iterator[pa.RecordBatch]:
+    """For each group of buckets, the chunk's distinct keys and whether several of its documents hold them."""
+    order = np.argsort(key, kind="stable")
+    key, document = key[order], document[order]
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    if not len(first):
+        return
+    several = np.minimum.reduceat(document, first) < np.maximum.reduceat(document, first)
+    key = key[first]
+    rows = [(b, chunk, key[i:j].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
+             np.packbits(several[i:j]).tobytes()) for b, i, j in _by_bucket(bucket_of(key, buckets) // together)]
+    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+        zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
+        names=["bucket", "chunk", "keys", "several"])
+
+
+def _ask_anchors(buckets: int, together: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, packed in zip(batch.column("chunk").to_pylist(), batch.column("packed"), strict=True):
                 texts = Chunk(packed.as_buffer())
                 _, _, document, key = segments(texts.data, texts.offsets)
-                order = np.argsort(key, kind="stable")
-                key, document = key[order], document[order]
-                first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
-                if not len(first):
-                    continue
-                several = np.minimum.reduceat(document, first) < np.maximum.reduceat(document, first)
-                key = key[first]
-                rows = [(b, chunk, (key[i:j] & np.uint64((1 << 40) - 1)).astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes(),
-                         np.packbits(several[i:j]).tobytes()) for b, i, j in _by_bucket(bucket_of(key, buckets))]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                    zip(*rows, strict=True), (pa.int64(), pa.int64(), pa.binary(), pa.binary()), strict=True)],
-                    names=["bucket", "chunk", "keys", "several"])
+                yield from _ask(key, document, chunk, buckets, together)
+    return run
+
+
+def _ask_windows(buckets: int, together: int):
+    """Asks for the windows of common anchors, each by itself."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                if any(_COMMON in a["states"] for a in row["anchors"] or []):
+                    texts = Chunk(row["packed"])
+                    start, count, document, _, state = texts.judged(row["anchors"])
+                    _, document, key = texts.common_windows(start, count, document, state)
+                    yield from _ask(key, document, row["chunk"], buckets, together)
     return run
 
 
@@ -213,34 +260,38 @@ def _judge_anchors(asked: pa.Table) -> pa.Table:
 
 
 def sort_suffixes(symbols: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The places of ``symbols`` (0 to 256) in the order of the suffixes that begin there.
+    """The places of ``symbols`` (one byte each) in the order of the suffixes that begin there.
 
     ``last`` is the place of the 0 that ends each place's text; equal suffixes keep their texts' order.
     """
-    n, reach = len(symbols), 7
-    padded = np.concatenate((symbols, np.zeros(reach, dtype=symbols.dtype))).astype(np.int64)
-    key, open_ = np.zeros(n, dtype=np.int64), np.ones(n, dtype=bool)
-    for k in range(reach):  # seven symbols of nine bits; nothing counts behind a text's end
-        key = key << 9 | np.where(open_, padded[k:k + n], 0)
-        open_ &= padded[k:k + n] > 0
-    order = np.argsort(key)
-    key = key[order]
-    fresh = np.diff(key, prepend=-1) != 0
+    n = len(symbols)
+    bits = n.bit_length()
+    reach = (64 - bits) // 8
+    # The first symbols and the place share one integer, as sorting values is much faster than sorting
+    # places by them. Nothing counts behind a text's end.
+    kept = np.array([(1 << 64) - (1 << 64 - 8 * k) for k in range(reach + 1)], dtype=np.uint64)
+    key = words_at_every_byte(np.concatenate((symbols, np.zeros(7, dtype=np.uint8)))).byteswap()
+    key &= kept[np.minimum(last - np.arange(n), reach)]
+    key |= np.arange(n, dtype=np.uint64)
+    key.sort()
+    order = (key & np.uint64((1 << bits) - 1)).astype(np.int64)
+    key >>= np.uint64(bits)
+    fresh = np.concatenate(([True], key[1:] != key[:-1]))
     rank = np.empty(n, dtype=np.int64)
     rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
     ends = np.flatnonzero(symbols == 0)
     rank[ends] = np.arange(len(ends))
     order[:len(ends)], fresh[:len(ends)] = ends, True
-    while not fresh.all():
-        tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+    tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+    while len(tied):
         places = order[tied]
         pair = rank[places] << 32 | rank[np.minimum(places + reach, last[places])]
         by = np.argsort(pair)
         places, pair = places[by], pair[by]
         order[tied] = places
-        new = np.diff(pair, prepend=-1) != 0
-        fresh[tied] = new
-        rank[places] = np.maximum.accumulate(np.where(new, tied, 0))
+        fresh = np.concatenate(([True], pair[1:] != pair[:-1]))
+        rank[places] = np.maximum.accumulate(np.where(fresh, tied, 0))
+        tied = tied[~(fresh & np.append(fresh[1:], True))]
         reach *= 2
     return order
 
@@ -256,7 +307,7 @@ class RunLengthIndex:
         self.lengths = np.array(list(map(len, texts)), dtype=np.int64)
         ends = np.cumsum(self.lengths + 1) - 1
         data = np.frombuffer(b"\0".join(texts) + bytes(WINDOW), dtype=np.uint8)
-        symbols = data[:ends[-1] + 1].astype(np.int16) + 1
+        symbols = data[:ends[-1] + 1] + np.uint8(1)  # no byte of UTF-8 is 255
         symbols[ends] = 0
         last = np.repeat(ends, self.lengths + 1)
         order = sort_suffixes(symbols, last)
@@ -270,8 +321,8 @@ class RunLengthIndex:
             same[at] = words[order[at] + shift] == words[order[at - 1] + shift]
         passages = np.flatnonzero(~same)
         smallest = np.minimum.reduceat(np.repeat(owners, self.lengths + 1)[order], passages)
-        self.starts = np.flatnonzero(~same | (np.diff(before, prepend=-1) != 0))
-        self.first = smallest[np.searchsorted(passages, self.starts, side="right") - 1]
+        self.starts = np.flatnonzero(~same | (np.concatenate(([True], before[1:] != before[:-1]))))
+        self.first = smallest[np.cumsum(~same)[self.starts] - 1]
         self.symbols = before[self.starts]
         sizes = np.diff(self.starts, append=len(order))
         self.run_of = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
@@ -301,41 +352,62 @@ class RunLengthIndex:
         return out, begins
 
 
-def _ask_segments(buckets: int):
-    """For each bucket, the chunk's distinct segments and the smallest document that holds each."""
+def _ask_segments(buckets: int, together: int):
+    """For each group of buckets, the chunk's distinct segments and the smallest document that holds each.
+
+    ``counts`` are the segments of each bucket; ``packed`` holds, compressed from ``size`` bytes, the
+    documents (first all lowest bytes, then the next ones), the lengths and the texts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                bucket, texts, first, *_ = Chunk(row["packed"]).requested(row["answers"] or [], buckets)
-                asked = [(b, row["chunk"], pack(first[i:j], texts[i:j])) for b, i, j in _by_bucket(bucket)]
+                bucket, texts, first, *_ = Chunk(row["packed"]).requested(row["anchors"] or [], row["windows"] or [], buckets)
+                first = first.astype("<i8").view(np.uint8).reshape(-1, 8)
+                asked = []
+                for b, i, j in _by_bucket(bucket // together):
+                    raw = b"".join((first[i:j].T.tobytes(), bytes(map(len, texts[i:j])), *texts[i:j]))
+                    counts = np.bincount(bucket[i:j] - b * together, minlength=together).astype("<u4")
+                    asked.append((b, row["chunk"], counts.tobytes(), len(raw), pa.compress(raw, "zstd", asbytes=True)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[k] for r in asked], t) for k, t in enumerate((pa.int64(), pa.int64(), pa.binary()))],
-                    names=["bucket", "chunk", "packed"])
+                    [pa.array([r[k] for r in asked], t) for k, t in enumerate(
+                        (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary()))],
+                    names=["bucket", "chunk", "counts", "size", "packed"])
     return run
 
 
 def _search(asked: pa.Table) -> pa.Table:
     """For each chunk, the first document of every window of its segments, as runs of equal ones."""
-    asked_for, claims, numbers = [], [], {}
-    for packed in asked.column("packed"):
-        part = unpack(packed.as_buffer())
-        asked_for.append(np.array([numbers.setdefault(t, len(numbers)) for t in part.column("text").to_pylist()]))
-        claims.append(part.column("id").to_numpy())
-    owners = np.full(len(numbers), _LAST)
-    np.minimum.at(owners, np.concatenate(asked_for), np.concatenate(claims))
-    index = RunLengthIndex(list(numbers), owners)
-    found, begins = index.first_owners()
-    windows = index.lengths - WINDOW + 1
-    sizes, firsts = [], []
-    for part in asked_for:
-        count = windows[part]
-        at = np.repeat(begins[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
-        first = found[at]
-        cuts = np.flatnonzero(np.diff(first, prepend=~first[:1]))
-        sizes.append(np.diff(cuts, append=len(first)).astype("<u4").tobytes())
-        firsts.append(first[cuts].astype("<i8").tobytes())
+    parts = []
+    for counts, size, packed in zip(*(asked.column(c).to_pylist() for c in ("counts", "size", "packed")), strict=True):
+        cuts = np.concatenate(([0], np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)))
+        raw, n = pa.decompress(packed, size, "zstd", asbytes=True), int(cuts[-1])
+        claims = np.frombuffer(raw, np.uint8, 8 * n).reshape(8, n).T.copy().view("<i8").ravel()
+        ends = np.concatenate(([0], np.cumsum(np.frombuffer(raw, np.uint8, n, 8 * n), dtype=np.int64))) + 9 * n
+        parts.append((cuts, raw, claims, ends))
+    sizes, firsts = [[] for _ in parts], [[] for _ in parts]
+    for bucket in range(len(parts[0][0]) - 1):
+        asked_for, claimed, numbers = [], [], {}
+        for cuts, raw, claims, ends in parts:
+            i, j = cuts[bucket], cuts[bucket + 1]
+            at = ends[i:j + 1].tolist()
+            asked_for.append(np.array([numbers.setdefault(raw[a:b], len(numbers)) for a, b in pairwise(at)], dtype=np.int64))
+            claimed.append(claims[i:j])
+        if not numbers:
+            continue
+        owners = np.full(len(numbers), _LAST)
+        np.minimum.at(owners, np.concatenate(asked_for), np.concatenate(claimed))
+        index = RunLengthIndex(list(numbers), owners)
+        found, begins = index.first_owners()
+        windows = index.lengths - WINDOW + 1
+        for part, size, firsts_of in zip(asked_for, sizes, firsts, strict=True):
+            count = windows[part]
+            at = np.repeat(begins[part] - np.cumsum(count) + count, count) + np.arange(count.sum())
+            first = found[at]
+            cuts = np.flatnonzero(np.diff(first, prepend=~first[:1]))
+            size.append(np.diff(cuts, append=len(first)).astype("<u4").tobytes())
+            firsts_of.append(first[cuts].astype("<i8").tobytes())
     return pa.table({"bucket": asked.column("bucket"), "chunk": asked.column("chunk"),
-                     "sizes": pa.array(sizes, pa.binary()), "firsts": pa.array(firsts, pa.binary())})
+                     "sizes": pa.array(map(b"".join, sizes), pa.binary()), "firsts": pa.array(map(b"".join, firsts), pa.binary())})
 
 
 _RESULT = "id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
@@ -348,7 +420,7 @@ def _remove(buckets: int):
                 chunk = Chunk(row["packed"])
                 steps = np.zeros(len(chunk.data) + 1, dtype=np.int64)
                 if row["found"]:
-                    *_, start, count, document, number = chunk.requested(row["answers"], buckets)
+                    *_, start, count, document, number = chunk.requested(row["anchors"], row["windows"] or [], buckets)
                     found = sorted(row["found"], key=lambda f: f["bucket"])
                     first = np.repeat(np.frombuffer(b"".join([f["firsts"] for f in found]), dtype="<i8"),
                                       np.frombuffer(b"".join([f["sizes"] for f in found]), dtype="<u4"))
@@ -388,11 +460,17 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     texts = documents.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("string").alias("text"))
     chunks = materialise(texts.mapInArrow(_chunks, "chunk bigint, packed binary"), "chunks")
     buckets = max(1, min(2 * chunks.count(), 1 << 24))
-    judged = (chunks.mapInArrow(_ask_anchors(buckets), "bucket bigint, chunk bigint, keys binary, several binary")
-              .groupBy("bucket").applyInArrow(_judge_anchors, "bucket bigint, chunk bigint, states binary"))
-    answers = materialise(judged.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "states")).alias("answers")), "anchors")
-    known = chunks.join(answers, "chunk", "left")
-    found = (known.mapInArrow(_ask_segments(buckets), "bucket bigint, chunk bigint, packed binary")
+    together = max(1, min(buckets // SPREAD, TOGETHER))
+
+    def judged(asked, name: str) -> DataFrame:
+        return (asked.groupBy("bucket").applyInArrow(_judge_anchors, "bucket bigint, chunk bigint, states binary")
+                .groupBy("chunk").agg(F.collect_list(F.struct("bucket", "states")).alias(name)))
+
+    keys = "bucket bigint, chunk bigint, keys binary, several binary"
+    anchors = materialise(judged(chunks.mapInArrow(_ask_anchors(buckets, together), keys), "anchors"), "anchors")
+    known = chunks.join(anchors, "chunk", "left")
+    known = known.join(judged(known.mapInArrow(_ask_windows(buckets, together), keys), "windows"), "chunk", "left")
+    found = (known.mapInArrow(_ask_segments(buckets, together), "bucket bigint, chunk bigint, counts binary, size bigint, packed binary")
              .groupBy("bucket").applyInArrow(_search, "bucket bigint, chunk bigint, sizes binary, firsts binary")
              .groupBy("chunk").agg(F.collect_list(F.struct("bucket", "sizes", "firsts")).alias("found")))
     return (known.join(found, "chunk", "left").mapInArrow(_remove(buckets), _RESULT)
