@@ -16,7 +16,13 @@ from tokenizers import Tokenizer
 #: Pieces a worker remembers, and the longest one: some 200 MB at most.
 REMEMBERED, LONGEST = 1_000_000, 64
 _JOINED = 1_000
-_CUT = re.compile(r" (?=\S)")
+_CUT, _NO_CUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
+
+
+def cut_at_spaces(text: str) -> list[str]:
+    """The pieces between spaces that a character other than white space follows."""
+    # Most texts have no other spaces, and a plain split takes half the time.
+    return _CUT.split(text) if _NO_CUT.search(text) else text.split(" ")
 
 
 class ByteBpe:
@@ -54,7 +60,7 @@ class ByteBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         # A special token ends the text before it, which changes how white space there is split.
-        cut = [[t or ""] if not t or self.special.search(t) else _CUT.split(t) for t in texts]
+        cut = [[t or ""] if not t or self.special.search(t) else cut_at_spaces(t) for t in texts]
         heads = [np.array(e.ids, dtype="<u4").tobytes() for e in self.tokenizer.encode_batch_fast(
             [c[0] for c in cut], add_special_tokens=False)]
         get, found, missing = self.known.get, [], set()
