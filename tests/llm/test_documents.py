@@ -87,6 +87,31 @@ def test_no_link_of_a_large_family_is_lost(spark, seed):
     assert {r.doc_id: r.component_id for r in rows} == into
 
 
+def test_a_crowded_family_gives_no_row_for_each_pair(spark, monkeypatch):
+    # Made-up texts that all resemble one another, most of them just below the limit.
+    rng = random.Random(3)
+    base = [f"w{rng.randrange(10**6)}" for _ in range(400)]
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for at in rng.sample(range(400), 13):
+            words[at] = f"x{rng.randrange(10**6)}"
+        texts.append((i, " ".join(words)))
+    table = spark.createDataFrame(texts, "doc_id bigint, text string")
+    sizes, write = [], near_duplicates.materialise
+
+    def counted(df, purpose):
+        written = write(df, purpose)
+        sizes.append(written.count())
+        return written
+
+    monkeypatch.setattr(near_duplicates, "materialise", counted)
+    whole = near_duplicates.near_duplicate_classes(table, shingle_words=2).collect()
+    assert max(sizes) <= len(texts) * near_duplicates.BANDS
+    monkeypatch.setattr(near_duplicates, "SIDE_ROWS", 150)  # buckets are cut into rectangles
+    assert sorted(near_duplicates.near_duplicate_classes(table, shingle_words=2).collect()) == sorted(whole)
+
+
 def test_exact_copies_go_whatever_the_columns_are_called(spark):
     rows = [(1, "a b", 1, 2), (2, "a  b", 1, 2), (3, "c", 1, 2), (3, "c", 1, 2), (3, "d", 1, 2), (None, "e", 1, 2)]
     table = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, rows int")

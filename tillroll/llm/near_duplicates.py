@@ -6,27 +6,23 @@ order of its own (optimal densification), so equal sets stay equal and bins stay
 
 Documents with the same shingle set are one class, represented by its smallest identifier. Classes
 that share a band meet in a bucket. Each bucket links its smallest member to the others, a star,
-instead of emitting all pairs; confirmed links form components. Buckets that still hold several
-components are searched on around further centres. A centre meets every member of another component
-and then leaves its bucket, and each turn takes more centres than the last, until every bucket holds
-one component or nothing. So a link between members of one bucket is found whatever else lies there.
-A large bucket is split over tasks, and only pairs whose sketches (four bits of each bin) are close
-enough have their texts compared.
-
-With 42 bands of 6 bins, two documents of similarity 0.8 share no band with probability 3e-6. The
-sketches of such documents differ too much, by six standard deviations, with one still smaller.
+instead of emitting all pairs; confirmed links form components. In a bucket that still holds several
+components, every member outside the most frequent one is compared with all members of the others.
+A task does this for a whole bucket, or a part of a large one, with one matrix product that counts
+the shingles each two texts share. It returns which components belong together, not the pairs, so a
+crowded bucket gives no more rows than it has members.
+
+With 42 bands of 6 bins, two documents of similarity 0.8 share no band with probability 3e-6.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
@@ -35,14 +31,10 @@ from tillroll.llm.words import blocks, mix, shingles, word_hashes
 
 BANDS, ROWS = 42, 6
 BINS = BANDS * ROWS
-#: Centres of a bucket in the first turn after the stars; each turn has this many times more.
-CENTRES = 16
-#: Members of a bucket that one task compares with its centres.
-SPLIT_ROWS = 1024
-#: Texts on one side of a group whose pairs one call compares.
-GROUP_ROWS = 512
-#: A sketch has four planes of one bit for each bin, in words of 64 bits.
-PLANES, WORDS = 4, -(-BINS // 64)
+#: Texts on one side of a comparison in one task.
+SIDE_ROWS = 1024
+#: Shingles whose column of the matrix is held at a time.
+HELD_SHINGLES = 4096
 _rng = np.random.default_rng(77)
 #: _ORDER[i, j]: how late bin i turns to bin j when it is empty.
 _ORDER = np.argsort(_rng.random((BINS, BINS)), axis=1).astype(np.uint8)
@@ -64,43 +56,24 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out
 
 
-def sketch(smallest: np.ndarray) -> np.ndarray:
-    """The low four bits of each bin of a signature, one plane of bits after another."""
-    bits = np.zeros((PLANES, WORDS * 64), dtype=np.uint8)
-    bits[:, :BINS] = smallest >> np.arange(PLANES, dtype=np.uint64)[:, None] & np.uint64(1)
-    return np.packbits(bits, axis=1).view(np.int64).ravel()
-
-
-def _differing_bins(one: str, other: str) -> Column:
-    """The number of bins in which two sketches differ."""
-    def word(at: int) -> Column:
-        planes = [F.col(one)[p * WORDS + at].bitwiseXOR(F.col(other)[p * WORDS + at]) for p in range(PLANES)]
-        return F.bit_count(reduce(Column.bitwiseOR, planes))
-    return reduce(Column.__add__, map(word, range(WORDS)))
-
-
 def _describe(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, digests, bands, sketches = [], [], [], []
+            counts, digests, bands = [], [], []
             for _, _, data, offsets in blocks(batch.column("text")):
                 for found in shingles(*word_hashes(data, offsets), size):
                     counts.append(len(found))
                     digests.append(blake2b(found.tobytes(), digest_size=16).digest())
                     if len(found):
-                        smallest = signature(found)
-                        rows = smallest.reshape(BANDS, ROWS) * _ROW_FACTORS
+                        rows = signature(found).reshape(BANDS, ROWS) * _ROW_FACTORS
                         bands.append(mix(rows.sum(axis=1, dtype=np.uint64)).view(np.int64))
-                        sketches.append(sketch(smallest).tolist())
                     else:
                         bands.append(np.zeros(0, dtype=np.int64))
-                        sketches.append(None)
             ends = np.cumsum([0, *map(len, bands)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.ListArray.from_arrays(ends, np.concatenate([*bands, np.zeros(0, np.int64)])),
-                 pa.array(sketches, pa.list_(pa.int64()))],
-                names=["id", "n_shingles", "digest", "bands", "sketch"])
+                 pa.ListArray.from_arrays(ends, np.concatenate([*bands, np.zeros(0, np.int64)]))],
+                names=["id", "n_shingles", "digest", "bands"])
     return run
 
 
@@ -131,75 +104,100 @@ def _linked(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Data
             .mapInArrow(_confirm(size, percent), pairs.schema))
 
 
-def _linked_in_groups(pairs: DataFrame, texts: DataFrame, members: int, size: int, percent: int) -> DataFrame:
-    """Like ``_linked`` for pairs from crowded buckets: a text moves once for many pairs.
-
-    ``pairs`` also holds ``bucket`` (band, size), and ``members`` counts the rows of all buckets.
-    Small buckets share a group of some ``GROUP_ROWS`` texts; a large one is cut into squares of
-    that many texts a side.
-    """
-    sides = F.ceil(F.col("bucket.size") / GROUP_ROWS)
-    group = F.struct(F.pmod("bucket.band", F.lit(-(-members // GROUP_ROWS))).alias("bucket"),
-                     F.pmod(F.xxhash64("a"), sides).alias("a"), F.pmod(F.xxhash64("b"), sides).alias("b"))
-    columns = [c for c in pairs.columns if c != "bucket"]
-    pairs = pairs.select(group.alias("group"), *columns)
-    needed = pairs.select(F.col("group").alias("home"), F.explode(F.array("a", "b")).alias("id")).distinct().join(texts, "id")
-
-    def compare(asked: pa.Table, found: pa.Table) -> pa.Table:
-        sets, keep = defaultdict(list), []
-        ids = iter(found.column("id").to_pylist())
-        for chunk in found.column("text").chunks:
-            for _, _, data, offsets in blocks(chunk):
-                for one in shingles(*word_hashes(data, offsets), size):
-                    sets[next(ids)].append(one)
-        for a, b in zip(asked.column("a").to_pylist(), asked.column("b").to_pylist(), strict=True):
-            keep.append(any(len(x) and len(y) and _similar(x, y, percent) for x in sets[a] for y in sets[b]))
-        return asked.select(columns).filter(pa.array(keep, pa.bool_()))
-
-    return (pairs.groupBy("group").cogroup(needed.groupBy("home"))
-            .applyInArrow(compare, pairs.select(columns).schema))
-
-
-def _in_mixed_buckets(members: DataFrame, links: DataFrame) -> DataFrame:
-    """The rows of ``members`` in buckets that still hold several components.
-
-    ``links`` (a, b) joins components of ``members``.
-    """
-    merged = connected_components(links).withColumnRenamed("component", "into")
-    members = (members.join(merged, F.col("component") == F.col("node"), "left")
-               .withColumn("component", F.coalesce("into", "component")).drop("node", "into"))
-    mixed = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                         F.count("*").alias("size"))
-             .where("lo <> hi").select("band", "size"))
-    return members.drop("size").join(mixed, "band")
+def _shared(sets: list[np.ndarray], asking: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """How many hashes each set of ``asking`` has in common with each of ``asked`` (indices of ``sets``)."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    hashes = np.concatenate(sets)
+    order = np.argsort(hashes, kind="stable")
+    row, hashes = row[order], hashes[order]
+    fresh = np.concatenate(([True], hashes[1:] != hashes[:-1]))
+    often = ~(fresh & np.append(fresh[1:], True))  # a hash of one set only is in no common part
+    row, column = row[often], np.cumsum(fresh[often]) - 1
+    common = np.zeros((len(asking), len(asked)), dtype=np.float32)  # exact up to 2**24
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, HELD_SHINGLES):
+        a, b = np.searchsorted(column, (first, first + HELD_SHINGLES))
+        held = np.zeros((len(sets), column[b - 1] - first + 1), dtype=np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        common += held[asking] @ held[asked].T
+    return common
+
+
+def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the edges (a, b) that are not the smallest of their component, and that smallest one."""
+    nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
+    a, b = np.split(ends, 2)
+    label, before = np.arange(len(nodes)), None
+    while before is None or (label != before).any():
+        before, low = label.copy(), np.minimum(label[a], label[b])
+        np.minimum.at(label, a, low)
+        np.minimum.at(label, b, low)
+        label = label[label]
+    moved = label != np.arange(len(nodes))
+    return nodes[moved], nodes[label[moved]]
+
+
+def _join_components(size: int, percent: int):
+    """Compares the texts of each bucket of a group; returns pairs of components with a link."""
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("band")
+        sets = [s for chunk in group.column("text").chunks for _, _, data, offsets in blocks(chunk)
+                for s in shingles(*word_hashes(data, offsets), size)]
+        band, component, asks, asked = (group.column(c).to_numpy() for c in ("band", "component", "asks", "asked"))
+        lengths, found = np.array([len(s) for s in sets]), [np.zeros((2, 0), dtype=np.int64)]
+        bounds = np.flatnonzero(np.concatenate(([True], band[1:] != band[:-1], [True])))
+        for first, end in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            x, y = np.flatnonzero(asks[first:end]), np.flatnonzero(asked[first:end])
+            common = _shared(sets[first:end], x, y)
+            x, y = x + first, y + first
+            linked = (100 + percent) * common.astype(np.int64) >= percent * (lengths[x][:, None] + lengths[y])
+            linked &= (component[x][:, None] != component[y]) & (common > 0)
+            i, j = np.nonzero(linked)
+            if len(i):
+                found.append(np.stack(_joined(component[x[i]], component[y[j]])))
+        return pa.table(dict(zip("ab", np.concatenate(found, axis=1), strict=True)))
+    return run
 
 
-def _close_to_centres(members: DataFrame, centres: int, percent: int) -> DataFrame:
-    """Pairs of a bucket's first ``centres`` members with its others that may be similar enough.
+def _mixed_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components of ``links`` and more pairs than a star.
 
-    ``members`` holds band, id, n_shingles, sketch, component, place and size (of its bucket).
-    Returns (a, b, component_a, component_b, bucket) with a < b, pairs of different components only;
-    ``bucket`` is the band and size of one bucket that holds both.
+    Returns band, id, component, ``main`` (the bucket's most frequent component), ``size`` and
+    ``others`` (members outside the main component). Of buckets with the same members one is returned.
+    """
+    members = (buckets.select("band", "id").distinct()
+               .join(connected_components(links), F.col("id") == F.col("node"), "left")
+               .select("band", "id", F.coalesce("component", "id").alias("component")))
+    members = materialise(members, "members")
+    mixed = (members.groupBy("band", "component")
+             .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("mark"))
+             .groupBy("band").agg(F.sum("n").alias("size"), F.max("n").alias("most"), F.bit_xor("mark").alias("mark"),
+                                  F.max_by("component", F.struct("n", "component")).alias("main"))
+             .where("size > most and size > 2")
+             .groupBy("mark", "size").agg(F.min(F.struct("band", "main", (F.col("size") - F.col("most")).alias("others"))).alias("one"))
+             .select("one.*", "size"))
+    return members.join(mixed, "band")
+
+
+def _links_in_buckets(members: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of components that a link between members of one bucket joins.
+
+    Small buckets share a task's group of some ``SIDE_ROWS`` texts. A large one is cut into rectangles
+    of that many texts a side: those outside the main component on one side, all on the other.
     """
-    parts = F.ceil(F.col("size") / SPLIT_ROWS)
-    rows = members.withColumn("part", F.pmod(F.xxhash64("id"), parts))
-    stars = members.where(F.col("place") < centres).select(
-        "band", F.explode(F.sequence(F.lit(0).cast("bigint"), parts - 1)).alias("part"),
-        *(F.col(c).alias(f"centre_{c}") for c in ("id", "n_shingles", "sketch", "component")))
-    share = percent / 100
-    most = BINS * (1 - share) + 6 * (BINS * share * (1 - share)) ** 0.5
-    pairs = rows.join(stars, ["band", "part"]).where(
-        (F.col("component") != F.col("centre_component"))
-        & ((F.col("place") >= centres) | (F.col("centre_id") < F.col("id")))  # two centres meet once
-        # 100 * |A and B| >= percent * |A or B| needs sets whose sizes differ by no more than that.
-        & (100 * F.least("n_shingles", "centre_n_shingles") >= percent * F.greatest("n_shingles", "centre_n_shingles"))
-        & (_differing_bins("sketch", "centre_sketch") <= most))
-    own = F.struct("id", "component")
-    other = F.struct(F.col("centre_id").alias("id"), F.col("centre_component").alias("component"))
-    return (pairs.select(F.least(own, other).alias("a"), F.greatest(own, other).alias("b"), "band", "size")
-            .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
-                     F.col("a.component").alias("component_a"), F.col("b.component").alias("component_b"))
-            .agg(F.min(F.struct("band", "size")).alias("bucket")))
+    groups = max(members.count() // SIDE_ROWS, 1)
+    sides = members.select(
+        "*", (F.col("component") != F.col("main")).alias("outside"),
+        F.ceil(F.col("others") / SIDE_ROWS).alias("rows"), F.ceil(F.col("size") / SIDE_ROWS).alias("columns")).select(
+        "*", F.pmod(F.xxhash64("id"), "rows").alias("row"), F.pmod(F.xxhash64("id", F.lit(1)), "columns").alias("column"))
+    asking = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("columns") - 1),
+                         lambda c: F.struct(F.col("row").alias("row"), c.alias("column")))
+    asked = F.transform(F.sequence(F.lit(0).cast("bigint"), F.col("rows") - 1),
+                        lambda r: F.struct(r.alias("row"), F.col("column").alias("column")))
+    placed = sides.withColumn("at", F.explode(F.when(F.col("outside"), F.array_union(asking, asked)).otherwise(asked))).select(
+        F.struct(F.pmod("band", F.lit(groups)).alias("bucket"), "at").alias("home"), "band", "id", "component",
+        (F.col("outside") & (F.col("at.row") == F.col("row"))).alias("asks"), (F.col("at.column") == F.col("column")).alias("asked"))
+    return (placed.join(texts, "id").groupBy("home")
+            .applyInArrow(_join_components(size, percent), "a bigint, b bigint"))
 
 
 def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
@@ -217,13 +215,13 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
                              F.col(text_column).cast("string").alias("text")).where("id is not null")
     described = materialise(texts.mapInArrow(
         _describe(shingle_words),
-        "id bigint, n_shingles bigint, digest binary, bands array<bigint>, sketch array<bigint>"), "signatures")
+        "id bigint, n_shingles bigint, digest binary, bands array<bigint>"), "signatures")
     classes = materialise(described.where("n_shingles > 0").groupBy("digest")
                           .agg(F.min("id").alias("rep")), "classes")
     reps = classes.select(F.col("rep").alias("id")).distinct()
     banded = materialise(
         described.join(reps, "id", "left_semi")
-        .select("id", "n_shingles", F.explode("bands").alias("band")), "bands")
+        .select("id", F.explode("bands").alias("band")), "bands")
 
     shared = banded.groupBy("band").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
     buckets = materialise(banded.join(shared.where("centre < last"), "band").drop("last"), "buckets")
@@ -232,20 +230,8 @@ def near_duplicate_classes(documents: DataFrame, id_column: str = "doc_id",
     tested = materialise(buckets.where("id > centre").select(F.col("centre").alias("a"), F.col("id").alias("b"))
                          .distinct(), "pairs")
     links = materialise(_linked(tested, texts, shingle_words, percent), "links")
-    members = _in_mixed_buckets(buckets.withColumn("component", F.col("id")), links)
-    # A member's place in its bucket is even over the bucket's size, so that about n have a place below n.
-    members = materialise(
-        members.join(described.select("id", "n_shingles", "sketch").distinct(), ["id", "n_shingles"])
-        .withColumn("place", F.pmod(F.xxhash64("id", "band"), F.lit(1 << 40)) / (1 << 40) * F.col("size")),
-        "mixed-buckets")
-    centres = CENTRES
-    while not members.isEmpty():
-        pairs = materialise(_close_to_centres(members, centres, percent).join(tested, ["a", "b"], "left_anti"), "pairs")
-        more = materialise(_linked_in_groups(pairs, texts, members.count(), shingle_words, percent), "links")
-        tested, links = tested.union(pairs.select("a", "b")), links.union(more.select("a", "b"))
-        joined = more.select(F.col("component_a").alias("a"), F.col("component_b").alias("b"))
-        members = materialise(_in_mixed_buckets(members.where(F.col("place") >= centres), joined), "mixed-buckets")
-        centres *= CENTRES
+    members = materialise(_mixed_buckets(buckets, links), "mixed-buckets")
+    links = links.union(materialise(_links_in_buckets(members, texts, shingle_words, percent), "links"))
 
     # Rows of one class, or of one identifier, belong together without a comparison.
     labelled = described.join(classes, "digest", "left")
