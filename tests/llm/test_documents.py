@@ -129,6 +129,15 @@ def test_byte_bpe_equals_the_library():
         assert got == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
+def test_many_new_words_are_encoded_like_by_the_library():
+    # Made-up words, more than one text or one call for the library holds, some with odd white space.
+    words = [f"wörd{i * 7919}" + ("  " if i % 5000 == 17 else "\n" if i % 700 == 3 else "") for i in range(12_000)]
+    library = Tokenizer.from_file(BPE)
+    for text in (" ".join(words), " ".join(words[18:4000])):
+        [ids] = byte_bpe.ByteBpe(BPE).encode([text])
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_token_blocks_round_trip(spark, documents, scratch):
     token_blocks.write_token_blocks(documents, f"{scratch}/blocks", BPE)
     rows = token_blocks.read_token_blocks(spark, f"{scratch}/blocks").collect()

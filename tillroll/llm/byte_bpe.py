@@ -7,15 +7,18 @@ and remembered by the worker process, up to a fixed number of pieces.
 
 from __future__ import annotations
 
+import os
 import re
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Pieces a worker remembers, and the longest one: some 200 MB at most.
 REMEMBERED, LONGEST = 1_000_000, 64
-_JOINED = 1_000
+#: Pieces in one text for the library, and in one call.
+_JOINED, _TOGETHER = 100, 10_000
 _CUT, _NO_CUT = re.compile(r" (?=\S)"), re.compile(r" (?!\S)")
 
 
@@ -45,11 +48,17 @@ class ByteBpe:
     def _encode_pieces(self, pieces: list[str]) -> dict[str, bytes]:
         """Ids of pieces that follow a space; many are encoded as one text and cut by their bytes."""
         out = {}
-        for at in range(0, len(pieces), _JOINED):
-            some = pieces[at:at + _JOINED]
-            joined = self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False)
-            ids = np.array(joined.ids, dtype="<u4")
-            ends = np.cumsum([len(p.encode()) + 1 for p in some])
+        for at in range(0, len(pieces), _TOGETHER):
+            some = pieces[at:at + _TOGETHER]
+            joined = [" " + " ".join(some[i:i + _JOINED]) for i in range(0, len(some), _JOINED)]
+            # The fast call leaves out the tokens' places in the text, which nothing here needs.
+            encoded = self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)
+            ids = np.array(list(chain.from_iterable(e.ids for e in encoded)), dtype="<u4")
+            text = "".join(joined).encode()
+            if text.count(b" ") == len(some):
+                ends = np.append(np.flatnonzero(np.frombuffer(text, np.uint8) == 32)[1:], len(text))
+            else:  # a piece holds a space itself
+                ends = np.cumsum([len(p.encode()) + 1 for p in some])
             cuts = np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 1
             data, begin = ids.tobytes(), 0
             for piece, end in zip(some, (4 * cuts).tolist(), strict=True):
@@ -87,4 +96,6 @@ class ByteBpe:
 @lru_cache(maxsize=1)
 def byte_bpe(path: str) -> ByteBpe:
     """The encoder of a tokenizer file, kept by the worker process."""
+    # A task has one core; the library's own threads would compete with other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ByteBpe(path)

@@ -55,8 +55,11 @@ def choose_ends(positions: list[int], penalties: list[int], size: int) -> list[i
 
 
 def _possible_ends(ids: np.ndarray, documents: np.ndarray, closes: np.ndarray, size: int) -> tuple[list[int], list[int]]:
-    at = np.unique(np.concatenate(([0], np.flatnonzero(closes[ids]) + 1, documents)))
-    penalty = np.where(np.isin(at, documents), 0, SENTENCE_CUT)
+    penalties = np.full(len(ids) + 1, -1, dtype=np.int8)  # of every position; -1: no end
+    penalties[1:][closes[ids]] = SENTENCE_CUT
+    penalties[documents] = penalties[0] = 0
+    at = np.flatnonzero(penalties >= 0)
+    penalty = penalties[at]
     step = min(STEP, size)
     more = (np.diff(at) - 1) // step  # further ends inside each long sentence
     nth = np.arange(more.sum()) - np.repeat(np.cumsum(more) - more, more) + 1
