@@ -8,6 +8,7 @@ import random
 import re
 import zlib
 from collections import defaultdict
+from urllib.parse import urlsplit
 
 import numpy as np
 import pytest
@@ -23,6 +24,7 @@ from tillroll.llm import (
     token_blocks,
     toxicity,
 )
+from tillroll.session import checkpoint_dir
 
 BPE = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -187,13 +189,45 @@ def test_sentence_pieces_round_trip(documents):
 
 
 def test_sentence_pieces_do_not_depend_on_held_words(documents):
-    """Joined words get the same ids as those that tasks hold."""
+    """Words get the same ids whether or not tasks remember them."""
     def encoded(frequent):
         return sorted((r.doc_id, r.ids) for r in piece_lattice.encode_documents(documents, PIECES, frequent=frequent).collect())
 
     assert encoded(0) == encoded(5) == encoded(100_000)
 
 
+def test_sentence_pieces_take_the_best_path(spark):
+    """The ids are those of a plain search over each text, without disk for texts or words on the way."""
+    pieces, byte_ids = piece_lattice.read_pieces(PIECES)
+    table = {p: (s, [i]) for p, i, s in pieces}
+    worst = min(s for _, _, s in pieces) - piece_lattice.UNKNOWN_COST
+
+    def best_path(text):
+        marked = "▁" + text.replace(" ", "▁")
+        best = [(0.0, [])]
+        for end in range(1, len(marked) + 1):
+            paths = []
+            for start in range(max(end - 16, 0), end):
+                found = table.get(marked[start:end])
+                if found is None and end - start == 1:
+                    found = worst, [byte_ids[b] for b in marked[start].encode()]
+                if found:
+                    paths.append((best[start][0] + found[0], best[start][1] + found[1]))
+            best.append(max(paths, key=lambda p: p[0]))
+        return best[-1][1]
+
+    # Made up for the test: scripts without spaces, characters without a piece, marks of spaces, many spaces.
+    texts = ["Straßenbahn reordering  unbelievable\n\n12,345", "東京都に住んでいます。" * 3, "a▁b ▁ c", "   ", "\x00\x7f\t🦜🦜 ꙮ x🦜y",
+             "internationalization" * 40, "été ñandú\r\n", "x"]
+    documents = spark.createDataFrame([*enumerate(texts), (98, None), (99, "")], "doc_id bigint, text string")
+    folder = urlsplit(checkpoint_dir(spark)).path
+    written = os.listdir(folder)
+    encoded = piece_lattice.encode_documents(documents, PIECES)
+    assert {r.doc_id: r.ids for r in encoded.collect()} == {i: best_path(t) for i, t in enumerate(texts)} | {98: [], 99: []}
+    assert "Exchange" not in encoded._jdf.queryExecution().executedPlan().toString()
+    assert os.listdir(folder) == written
+
+
 def test_language_model_prefers_its_own_language(spark, documents):
     rows = hidden_markov.score_texts(documents, documents, passes=2).collect()
     assert len(rows) == len(TEXTS) and all(r.n_known == r.n_tokens and r.score < 0 for r in rows)
